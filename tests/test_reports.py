@@ -19,3 +19,16 @@ def test_report_matches_sql(spark, request, name, scale):
     n = assert_same(df, duck(folder), reference_sql(name))
     if scale == "sf01":
         assert n > 0
+
+
+QUALITY = ["check_rows", "check_unique", "check_foreign_keys", "double_bookings", "data_quality_report"]
+
+
+@pytest.mark.parametrize("name", QUALITY)
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_quality_matches_sql(spark, request, name, scale):
+    from marquee.plans import quality
+    folder = request.getfixturevalue(scale)
+    df = getattr(quality, name)(spark, folder)
+    n = assert_same(df, duck(folder), reference_sql(name))
+    assert n > 0
