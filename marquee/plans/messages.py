@@ -43,3 +43,14 @@ def conversation_history(spark: SparkSession, folder: str) -> DataFrame:
 def split_admin_traffic(spark: SparkSession, folder: str) -> DataFrame:
     db = Tables(spark, folder)
     return messages.split_admin_traffic(db.webhook_hits, db.users)
+
+
+def stream_chat_sessions_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.stream_chat_sessions(Tables(spark, folder).webhook_hits)
+
+
+def route_chat_messages_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators import dedup
+    hits = Tables(spark, folder).webhook_hits
+    accepted = dedup.dedup_fixed_ttl(dedup.keyed_hits(hits)).filter("accepted")
+    return messages.route_chat_messages(hits, accepted)

@@ -76,3 +76,13 @@ def test_example_phrases(spark):
     assert out[5].quantity == 12
     assert out[6].event_name is None
     assert out[7].event_name == "Noche Blanca Gran Final Del"
+
+
+def test_idle_sessions(spark, case):
+    folder, msgs = case
+    want = chat_model.sessions(msgs, idle={"customer": 360 * 60, "admin": 30 * 60})
+    got = {(r.channel, r.update_id): r.asDict() for r in messages.stream_chat_sessions_batch(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert {s: got[k][s] for s in STATE + ["session_no"]} == {s: w.get(s) for s in STATE + ["session_no"]}, k
+    assert max(w["session_no"] for w in want.values()) > 1
