@@ -117,3 +117,28 @@ def carry_state(df: DataFrame, keys: list[str], order: list[str], sticky: list[s
                            .otherwise(F.coalesce(F.col("_loc_" + c), F.col("_in_" + c))))
     drop = ["_h", "_s"] + [p + c for c in fields for p in ("_loc_", "_in_")] + ["_eff_" + c for c in resettable]
     return df.drop(*drop)
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[str], time_col: str,
+                  value: Column, out: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds ``out``: sum of ``value`` over the key's rows up to and including this row.
+
+    Rows are cut into time buckets (``time_col`` in epoch seconds); each
+    bucket sums on its own and a small window over per-bucket sums gives
+    the offsets, so neither a hot key nor an empty key list (a global
+    numbering) puts all rows into one task.
+    """
+    df = df.withColumn("_v", value).withColumn("_rb", F.floor(F.col(time_col) / bucket_seconds))
+    wb = Window.partitionBy(*keys, "_rb").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_in_bucket", F.sum("_v").over(wb))
+    per_bucket = df.groupBy(*keys, "_rb").agg(F.sum("_v").alias("_n"))
+    ws = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_rb", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_off"))
+    return (df.join(offsets, [*keys, "_rb"], "left")
+            .withColumn(out, F.col("_off") + F.col("_in_bucket"))
+            .drop("_in_bucket", "_off", "_v", "_rb"))
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole epoch seconds of a wall-clock timestamp (for bucketing)."""
+    return F.unix_seconds(ts.cast("timestamp"))

@@ -19,3 +19,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tup
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return small, (F.broadcast(df) if small else df)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in spark.checkpoint.dir).
+
+    Used where a result feeds several later jobs or an iterative loop, so
+    it is neither recomputed nor carried as an ever-growing plan.
+    """
+    from marquee.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
