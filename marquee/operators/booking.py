@@ -190,16 +190,17 @@ def reserve_tables(db: Tables) -> Sale:
     return Sale(outcome, accepted)
 
 
-def number_in_order(df: DataFrame, start: int, out: str, width: F.Column | None = None) -> DataFrame:
-    """New dense ids after ``start`` in (ts, request_id) order.
+def number_in_order(df: DataFrame, start: int, out: str, width: F.Column | None = None,
+                    order: list[str] = ORDER, time_col: str = "ts") -> DataFrame:
+    """New dense ids after ``start`` in ``order`` (default (ts, request_id)).
 
     ``width`` (default 1) ids are taken per row; ``out`` is the first id of
     the row.  The running count is bucketed by time, so no single task
     numbers the whole input.
     """
     width = width if width is not None else F.lit(1)
-    df = df.withColumn("_w", width.cast("long")).withColumn("_t", epoch_seconds(F.col("ts")))
-    df = running_total(df, [], ORDER, "_t", F.col("_w"), "_cum")
+    df = df.withColumn("_w", width.cast("long")).withColumn("_t", epoch_seconds(F.col(time_col)))
+    df = running_total(df, [], order, "_t", F.col("_w"), "_cum")
     return df.withColumn(out, F.lit(start) + F.col("_cum") - F.col("_w") + 1).drop("_w", "_t", "_cum")
 
 
