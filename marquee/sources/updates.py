@@ -43,8 +43,8 @@ def with_update(hits: DataFrame) -> DataFrame:
     return hits.withColumn("u", F.from_json("body", UPDATE_SCHEMA))
 
 
-def parse_updates(hits: DataFrame) -> DataFrame:
-    """One row per delivery with its kind and the fields the jobs use."""
+def parse_updates(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per delivery with its kind and the fields the jobs use (plus ``keep`` columns)."""
     u = F.col("u")
     msg, rea, cb = u["message"], u["message_reaction"], u["callback_query"]
     text = msg["text"]
@@ -69,7 +69,7 @@ def parse_updates(hits: DataFrame) -> DataFrame:
                 epoch_to_ntz(F.coalesce(msg["date"], rea["date"])).alias("sent_at"),
                 text.alias("text"),
                 F.try_element_at(photo, F.lit(-1))["file_id"].alias("file_id"),
-                "u"))
+                "u", *keep))
 
 
 def first_copy(df: DataFrame, keys: list[str]) -> DataFrame:
