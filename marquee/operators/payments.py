@@ -123,13 +123,16 @@ def approval_notices(db: Tables, approved: DataFrame) -> DataFrame:
                                     F.col("order_id")).alias("message")))
 
 
-def approve_orders(db: Tables, approved: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Effects of approving orders by reaction, and the per-order change counts.
+def approve_orders(db: Tables, approved: DataFrame, mode: str = "reaction") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Effects of approving orders, and the per-order change counts.
 
     Every ticket and reservation named by the order's lines is set active /
-    confirmed whatever its state (cancelled ones revive); pending payments
-    become verified; the order becomes approved.
+    confirmed whatever its state (cancelled ones revive); the order becomes
+    approved.  In ``reaction`` mode pending payments also become verified;
+    ``manual`` approval (the admin tool) leaves payments as they are.
     """
+    if mode not in ("reaction", "manual"):
+        raise ValueError(mode)
     from marquee.operators.changes import apply_changes
     ids = approved.select("order_id").distinct()
     lines = db.order_details.select("order_id", "ticket_id", "reservation_id").join(ids, "order_id")
@@ -138,6 +141,8 @@ def approve_orders(db: Tables, approved: DataFrame) -> tuple[DataFrame, dict[str
     rs = (lines.filter(F.col("reservation_id").isNotNull()).select("order_id", F.col("reservation_id").alias("id"))
           .join(db.reservations.select("id", "reservation_state_id"), "id"))
     pay = db.payments.filter(F.col("status") == "pending").select("id", "order_id").join(ids, "order_id")
+    if mode == "manual":
+        pay = pay.limit(0)
     tk_changed = tk.filter(~F.col("ticket_state_id").eqNullSafe(F.lit(S.TK_ACTIVE)))
     rs_changed = rs.filter(~F.col("reservation_state_id").eqNullSafe(F.lit(S.RES_CONFIRMED)))
     counts = (ids
