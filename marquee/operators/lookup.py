@@ -8,7 +8,9 @@ run of three characters in the pattern must occur in a matching name.  Each
 text uses its rarest trigram (counted over the event names), so a common
 trigram such as "fie" in "Fiesta" does not fan out.  Texts with no literal
 run of three characters (or with escapes) are few and are tested against all
-events directly; Spark broadcasts that small side when it fits.
+events directly; Spark broadcasts that small side when it fits.  A small
+events table (checked by row count) is simply broadcast and every distinct
+text tested against it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import like_contains
+from marquee.operators.sizing import broadcast_if_small
+
+# Up to this many events every distinct text is tested against every event
+# name directly (the events are broadcast); beyond it the trigram index
+# keeps the comparisons proportional to the candidates.
+DIRECT_MATCH_MAX_EVENTS = 20_000
 
 
 def _trigrams(col: Column) -> Column:
@@ -42,6 +50,10 @@ def matching_events(texts: DataFrame, events: DataFrame) -> DataFrame:
     """
     texts = texts.select("search_text").filter(F.col("search_text").isNotNull()).distinct()
     ev = events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name"))
+    small, ev_b = broadcast_if_small(ev, DIRECT_MATCH_MAX_EVENTS)
+    if small:
+        return (texts.join(ev_b, like_contains(F.col("event_name"), F.col("search_text")))
+                .select("search_text", "event_id"))
 
     ev_grams = ev.select("event_id", F.explode(_trigrams(F.lower("event_name"))).alias("gram"))
     gram_freq = ev_grams.groupBy("gram").agg(F.count("*").alias("freq"))

@@ -59,16 +59,19 @@ def parse_updates(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .when(admin & rea.isNotNull(), "reaction")
             .when(admin & cb.isNotNull(), "callback")
             .otherwise("ignored"))
+    def parsed(col):
+        # An invalid body yields no fields at all.
+        return F.when(valid, col)
     return (with_update(hits)
             .select(
                 "hit_id", "channel", "received_at",
                 u["update_id"].alias("update_id"),
                 kind.alias("kind"),
-                F.coalesce(msg["chat"]["id"], rea["chat"]["id"], cb["from"]["id"]).alias("chat_id"),
-                F.coalesce(msg["from"]["id"], rea["user"]["id"], cb["from"]["id"]).alias("sender_id"),
-                epoch_to_ntz(F.coalesce(msg["date"], rea["date"])).alias("sent_at"),
-                text.alias("text"),
-                F.try_element_at(photo, F.lit(-1))["file_id"].alias("file_id"),
+                parsed(F.coalesce(msg["chat"]["id"], rea["chat"]["id"], cb["from"]["id"])).alias("chat_id"),
+                parsed(F.coalesce(msg["from"]["id"], rea["user"]["id"], cb["from"]["id"])).alias("sender_id"),
+                parsed(epoch_to_ntz(F.coalesce(msg["date"], rea["date"]))).alias("sent_at"),
+                parsed(text).alias("text"),
+                parsed(F.try_element_at(photo, F.lit(-1))["file_id"]).alias("file_id"),
                 "u", *keep))
 
 

@@ -32,3 +32,33 @@ def test_quality_matches_sql(spark, request, name, scale):
     df = getattr(quality, name)(spark, folder)
     n = assert_same(df, duck(folder), reference_sql(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_event_overview_matches_model(spark, request, scale):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+    folder = request.getfixturevalue(scale)
+    ev, tb, pr, tt = [pq.read_table(f"{folder}/{n}.parquet").to_pylist()
+                      for n in ["venue_events", "dico_tables", "table_prices", "type_tickets"]]
+    names = {1: "standard", 2: "vip", 3: "private"}
+    states = ["draft", "published", "ongoing", "finished", "cancelled"]
+
+    def order(k):
+        return (k[0] is None, k[0] or "", k[1] is None, k[1] or 0, k[2] is None, k[2] or 0)
+    want = {}
+    for e in ev:
+        if e["event_state_id"] not in (1, 2, 3, 4, 5):
+            continue
+        c = Counter()
+        for t in tb:
+            prices = [p["price"] for p in pr if p["table_id"] == t["id"] and p["event_id"] == e["id"]] or [None]
+            for p in prices:
+                c[(names.get(t["table_type_id"]), t["capacity"], p)] += 1
+        tables = [(k[0], k[1], k[2], n) for k, n in sorted(c.items(), key=lambda kv: order(kv[0]))]
+        tiers = sorted((x["price"], x["id"], x["name"], x["available_quantity"]) for x in tt if x["event_id"] == e["id"])
+        want[e["id"]] = (e["name"], states[e["event_state_id"] - 1], tables, [(i, n, p, q) for p, i, n, q in tiers])
+    got = {r.event_id: (r.name, r.state, [tuple(x) for x in r.tables], [tuple(x) for x in r.tiers])
+           for r in reports.event_overview(spark, folder).collect()}
+    assert got == want
