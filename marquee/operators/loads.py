@@ -6,7 +6,7 @@ with the bucketed running count (no single task numbers everything).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas as S
@@ -275,3 +275,18 @@ def create_ticket_types(db: Tables) -> tuple[DataFrame, DataFrame]:
                           F.col("quantity").cast("int").alias("available_quantity"),
                           F.lit(None).cast("int").alias("max_override"), F.col("price").cast(S.MONEY).alias("price"))
     return outcome, db.type_tickets.unionByName(new_rows)
+
+
+def seed_catalog(existing: DataFrame, names: list[str]) -> DataFrame:
+    """A code list with any missing names added after the highest id; rerunning adds nothing.
+
+    Names compare exactly; the list order decides the ids of new names.
+    """
+    spark = existing.sparkSession
+    wanted = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "pos long, name string")
+    missing = wanted.join(existing.select("name"), "name", "left_anti")
+    start = max_id(existing)
+    # A code list has a handful of names, so one ordered window is fine here.
+    added = missing.select((F.lit(start) + F.row_number().over(Window.orderBy("pos"))).cast("long").alias("id"),
+                           "name")
+    return existing.select("id", "name").unionByName(added)

@@ -46,3 +46,14 @@ def test_pairing_codes_match_model(spark, sf01):
         want[r["request_id"]] = min(ok) if ok else None
     got = {r.request_id: r.issue_request_id for r in access.verify_pairing_codes(spark, sf01).collect()}
     assert got == want
+
+
+def test_seed_catalog_is_repeatable(spark):
+    from marquee.operators.loads import seed_catalog
+    from marquee import schemas
+    stored = spark.createDataFrame([(1, "ongoing"), (2, "finished"), (3, "cancelled")], "id long, name string")
+    once = seed_catalog(stored, schemas.EVENT_STATES)
+    twice = seed_catalog(once, schemas.EVENT_STATES)
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+    assert sorted(r.name for r in once.collect()) == sorted(schemas.EVENT_STATES)
+    assert {r.name: r.id for r in once.collect()}["draft"] == 4
