@@ -113,9 +113,16 @@ def state_changes(before: DataFrame, after: DataFrame, table_name: str, state_co
 
 # --- admin state changes -------------------------------------------------
 
-def set_event_states(db: Tables) -> Outcome:
+# Event life cycle: allowed moves (any state may also move to cancelled).
+EVENT_MOVES = {(S.EV_DRAFT, S.EV_PUBLISHED), (S.EV_PUBLISHED, S.EV_ONGOING), (S.EV_ONGOING, S.EV_FINISHED)}
+
+
+def set_event_states(db: Tables, validate: bool = False) -> Outcome:
     """Apply state-change requests to every event whose name matches.
 
+    Any transition is applied.  With ``validate`` the result also has
+    ``invalid_moves``: the number of steps outside draft -> published ->
+    ongoing -> finished (any -> cancelled), unknown state names included.
     An unknown state name sets the state to null, as the tool does.  The
     sequence of states an event goes through is ordered per event; the
     previous state of each step comes from a bucketed scan so an event
@@ -133,25 +140,39 @@ def set_event_states(db: Tables) -> Outcome:
     prev = F.when(F.col("prev_request_id").isNull(), F.col("stored")).otherwise(F.col("prev_new_state"))
     releases = (prev.isNotNull() & ~prev.eqNullSafe(F.col("new_state"))
                 & F.col("new_state").isin(S.EV_FINISHED, S.EV_CANCELLED))
+    allowed = F.col("new_state") == S.EV_CANCELLED
+    for a, b in sorted(EVENT_MOVES):
+        allowed = allowed | ((prev == a) & (F.col("new_state") == b))
+    aggs = [F.first("stored").alias("old_state_id"),
+            F.max_by("new_state", F.struct(*ORDER)).alias("new_state_id"),
+            F.count("*").alias("requests"),
+            F.max("_rel").alias("releases_tables")]
+    if validate:
+        aggs.append(F.count_if(~F.coalesce(allowed, F.lit(False))).alias("invalid_moves"))
     result = (steps.withColumn("_rel", F.coalesce(releases, F.lit(False)))
-              .groupBy("event_id")
-              .agg(F.first("stored").alias("old_state_id"),
-                   F.max_by("new_state", F.struct(*ORDER)).alias("new_state_id"),
-                   F.count("*").alias("requests"),
-                   F.max("_rel").alias("releases_tables")))
+              .groupBy("event_id").agg(*aggs))
     changes = result.select(F.col("event_id").alias("id"), F.col("new_state_id").alias("event_state_id"))
     return Outcome(result, {"venue_events": apply_changes(db.venue_events, changes, ["event_state_id"])})
 
 
-def cancel_events(db: Tables) -> Outcome:
+def cancel_events(db: Tables, release_tables: bool = False, skip_closed: bool = False) -> Outcome:
     """Cancel events by name: live tickets and reservations first, then the event.
 
-    Tables stay reserved (the event's own cancellation frees nothing, since
-    its reservations are already cancelled when the event changes state).
+    By default tables stay reserved (the event's own cancellation frees
+    nothing, since its reservations are already cancelled when the event
+    changes state); ``release_tables`` frees the tables of the cancelled
+    holds.  ``skip_closed`` rejects events already finished or cancelled
+    ('event_closed'), as the stored procedure does.
     """
     req = requests_of(db.tool_calls, "cancel_event")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events)
-    first = (req.filter(F.col("event_id").isNotNull()).groupBy("event_id")
+    if skip_closed:
+        closed = db.venue_events.filter(F.col("event_state_id").isin(S.EV_FINISHED, S.EV_CANCELLED)).select(
+            F.col("id").alias("event_id"), F.lit(True).alias("_closed"))
+        req = req.join(closed, "event_id", "left")
+    else:
+        req = req.withColumn("_closed", F.lit(None).cast("boolean"))
+    first = (req.filter(F.col("event_id").isNotNull() & F.col("_closed").isNull()).groupBy("event_id")
              .agg(F.min_by("request_id", F.struct(*ORDER)).alias("request_id")))
     tiers = db.type_tickets.filter(F.col("event_id").isNotNull()).select(
         F.col("id").alias("type_ticket_id"), "event_id")
@@ -165,22 +186,28 @@ def cancel_events(db: Tables) -> Outcome:
     rs_counts = rs.groupBy("event_id").agg(F.count("*").alias("reservations_cancelled"))
     firsts = first.join(tk_counts, "event_id", "left").join(rs_counts, "event_id", "left").select(
         "request_id", F.col("tickets_cancelled").alias("tc"), F.col("reservations_cancelled").alias("rc"))
+    reason = (F.when(F.col("event_id").isNull(), "unknown_event")
+              .when(F.col("_closed").isNotNull(), "event_closed"))
+    ok = reason.isNull()
     result = (req.join(firsts, "request_id", "left")
-              .select("request_id",
-                      F.when(F.col("event_id").isNull(), "rejected").otherwise("accepted").alias("status"),
-                      F.when(F.col("event_id").isNull(), "unknown_event").alias("reason"),
-                      "event_id",
-                      F.when(F.col("event_id").isNotNull(), F.coalesce("tc", F.lit(0))).alias("tickets_cancelled"),
-                      F.when(F.col("event_id").isNotNull(), F.coalesce("rc", F.lit(0))).alias("reservations_cancelled")))
+              .select("request_id", F.when(ok, "accepted").otherwise("rejected").alias("status"),
+                      reason.alias("reason"), "event_id",
+                      F.when(ok, F.coalesce("tc", F.lit(0))).alias("tickets_cancelled"),
+                      F.when(ok, F.coalesce("rc", F.lit(0))).alias("reservations_cancelled")))
     tk_changes = tk.select("id", F.lit(S.TK_CANCELLED).cast("long").alias("ticket_state_id"))
     rs_changes = rs.select("id", F.lit(S.RES_CANCELLED).cast("long").alias("reservation_state_id"))
     ev_changes = cancel_events_.select(F.col("event_id").alias("id"),
                                        F.lit(S.EV_CANCELLED).cast("long").alias("event_state_id"))
-    return Outcome(result, {
+    tables = {
         "tickets": apply_changes(db.tickets, tk_changes, ["ticket_state_id"]),
         "reservations": apply_changes(db.reservations, rs_changes, ["reservation_state_id"]),
         "venue_events": apply_changes(db.venue_events, ev_changes, ["event_state_id"]),
-    })
+    }
+    if release_tables:
+        freed = rs.join(db.reservations.select("id", "table_id"), "id").select(
+            F.col("table_id").alias("id")).distinct().withColumn("table_state_id", F.lit(S.TBL_AVAILABLE).cast("long"))
+        tables["dico_tables"] = apply_changes(db.dico_tables, freed, ["table_state_id"])
+    return Outcome(result, tables)
 
 
 def expire_tickets(db: Tables, as_of: dt.datetime) -> Outcome:

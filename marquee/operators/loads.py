@@ -35,9 +35,11 @@ def assign_ids(db: Tables) -> DataFrame:
     return number_in_order(req, max_id(db.users), "new_id").select("request_id", "ts", "new_id")
 
 
-def upsert_users(db: Tables) -> tuple[DataFrame, DataFrame]:
+def upsert_users(db: Tables, update_contacts: bool = True) -> tuple[DataFrame, DataFrame]:
     """Registrations merged per chat id: create customers, update known users.
 
+    A known user takes the new name and, with ``update_contacts``, any
+    non-null email and phone; without it only the name changes.
     Returns (outcome per telegram_id, new users table).
     """
     req = requests_of(db.tool_calls, "register_user")
@@ -50,9 +52,11 @@ def upsert_users(db: Tables) -> tuple[DataFrame, DataFrame]:
     merged = materialize(merged.join(known, "telegram_id", "left"))
     existing = db.users.select(F.col("id").alias("user_id"), *[F.col(c).alias("old_" + c) for c in fields],
                                "type_user_id")
+    kept = fields if update_contacts else ["username"]
     updated = (merged.filter(F.col("user_id").isNotNull()).join(existing, "user_id")
                .select("telegram_id", "user_id", "last_ts",
-                       *[F.coalesce(F.col(c), F.col("old_" + c)).alias(c) for c in fields], "type_user_id"))
+                       *[(F.coalesce(F.col(c), F.col("old_" + c)) if c in kept else F.col("old_" + c)).alias(c)
+                         for c in fields], "type_user_id"))
     fresh = merged.filter(F.col("user_id").isNull())
     complete = F.col("username").isNotNull() & F.col("email").isNotNull() & F.col("phone_number").isNotNull()
     created = number_in_order(

@@ -126,20 +126,30 @@ def approval_notices(db: Tables, approved: DataFrame) -> DataFrame:
 def approve_orders(db: Tables, approved: DataFrame, mode: str = "reaction") -> tuple[DataFrame, dict[str, DataFrame]]:
     """Effects of approving orders, and the per-order change counts.
 
-    Every ticket and reservation named by the order's lines is set active /
-    confirmed whatever its state (cancelled ones revive); the order becomes
-    approved.  In ``reaction`` mode pending payments also become verified;
-    ``manual`` approval (the admin tool) leaves payments as they are.
+    * ``reaction`` (admin thumbs-up): every ticket and reservation named by
+      the order's lines becomes active / confirmed whatever its state, so
+      cancelled ones revive; pending payments become verified.
+    * ``manual`` (the admin tool): the same, but payments stay as they are.
+    * ``guarded``: only pending rows change (pending tickets, pending
+      holds, pending payments), and an order is skipped when confirming one
+      of its holds would put a second live hold on a table.
+
+    The order itself becomes approved.
     """
-    if mode not in ("reaction", "manual"):
+    if mode not in ("reaction", "manual", "guarded"):
         raise ValueError(mode)
     from marquee.operators.changes import apply_changes
     ids = approved.select("order_id").distinct()
+    if mode == "guarded":
+        ids = _without_double_booking(db, ids)
     lines = db.order_details.select("order_id", "ticket_id", "reservation_id").join(ids, "order_id")
     tk = (lines.filter(F.col("ticket_id").isNotNull()).select("order_id", F.col("ticket_id").alias("id"))
           .join(db.tickets.select("id", "ticket_state_id"), "id"))
     rs = (lines.filter(F.col("reservation_id").isNotNull()).select("order_id", F.col("reservation_id").alias("id"))
           .join(db.reservations.select("id", "reservation_state_id"), "id"))
+    if mode == "guarded":
+        tk = tk.filter(F.col("ticket_state_id") == S.TK_PENDING)
+        rs = rs.filter(F.col("reservation_state_id") == S.RES_PENDING)
     pay = db.payments.filter(F.col("status") == "pending").select("id", "order_id").join(ids, "order_id")
     if mode == "manual":
         pay = pay.limit(0)
@@ -161,3 +171,16 @@ def approve_orders(db: Tables, approved: DataFrame, mode: str = "reaction") -> t
             "status", F.lit("approved")), ["status"]),
     }
     return counts, tables
+
+
+def _without_double_booking(db: Tables, ids: DataFrame) -> DataFrame:
+    """Orders whose holds can be confirmed without a second live hold on any table."""
+    res = db.reservations.select("id", "table_id", "reservation_state_id")
+    lines = (db.order_details.filter(F.col("reservation_id").isNotNull())
+             .select("order_id", F.col("reservation_id").alias("id")).join(ids, "order_id"))
+    mine = lines.join(res, "id")
+    live_other = res.filter(F.col("reservation_state_id").isin(S.RES_PENDING, S.RES_CONFIRMED)).select(
+        F.col("id").alias("other_id"), "table_id")
+    clash = (mine.join(live_other, "table_id").filter(F.col("other_id") != F.col("id"))
+             .select("order_id").distinct())
+    return ids.join(clash, "order_id", "left_anti")

@@ -41,9 +41,16 @@ def approval_notices(spark: SparkSession, folder: str) -> DataFrame:
     return P.approval_notices(db, P.approval_reactions(db))
 
 
-def new_payments(db: Tables, matched: DataFrame) -> DataFrame:
-    """Pending payments for matched receipts, ids after the highest in delivery order."""
+def new_payments(db: Tables, matched: DataFrame, reject_duplicates: bool = False) -> DataFrame:
+    """Pending payments for matched receipts, ids after the highest in delivery order.
+
+    With ``reject_duplicates`` a receipt whose reference is already stored
+    or was used by an earlier receipt records nothing.
+    """
     m = matched.filter(F.col("order_id").isNotNull())
+    if reject_duplicates:
+        dups = P.duplicate_references(db).filter("duplicate").select("hit_id")
+        m = m.join(dups, "hit_id", "left_anti")
     received = db.webhook_hits.select("hit_id", "received_at")
     m = m.join(received, "hit_id")
     m = number_in_order(m, max_id(db.payments), "payment_id", order=RECEIPT_ORDER, time_col="received_at")
@@ -58,11 +65,13 @@ def _payment_rows(numbered: DataFrame) -> DataFrame:
         F.col("file_id").alias("reference_number"))
 
 
-def record_payments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def record_payments(spark: SparkSession, folder: str, out: str | None = None,
+                    reject_duplicates: bool = False) -> DataFrame:
     """A pending payment per matched receipt; writes the grown payments table."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "record_payments")
-    numbered = write_and_read(spark, new_payments(db, P.match_receipts(db)), out, "matched_receipts")
+    numbered = write_and_read(spark, new_payments(db, P.match_receipts(db), reject_duplicates), out,
+                              "matched_receipts")
     persist(spark, out, {"payments": db.payments.unionByName(_payment_rows(numbered))})
     return numbered.select("payment_id", "hit_id", "order_id", F.col("order_total").alias("amount"),
                            F.col("file_id").alias("reference_number"))

@@ -57,3 +57,54 @@ def test_seed_catalog_is_repeatable(spark):
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
     assert sorted(r.name for r in once.collect()) == sorted(schemas.EVENT_STATES)
     assert {r.name: r.id for r in once.collect()}["draft"] == 4
+
+
+def test_approval_modes(spark):
+    # A pending order with a cancelled ticket and a pending payment.
+    import datetime as dt
+    from marquee.operators.payments import approve_orders
+    from marquee.sources.tables import Tables
+    t = dt.datetime(2024, 3, 1)
+    db = Tables(spark, "unused").replace(
+        order_details=spark.createDataFrame([(1, 10, 100, None, 1, 5.0, 0.0, None, None)],
+                                            "id long, order_id long, ticket_id long, reservation_id long, quantity int,"
+                                            " unit_price double, discount double, type_ticket_id long, table_id long"),
+        tickets=spark.createDataFrame([(100, 7, 3, 3, t, t)], "id long, user_id long, type_ticket_id long, "
+                                      "ticket_state_id long, created_at timestamp_ntz, updated_at timestamp_ntz"),
+        reservations=spark.createDataFrame([], "id long, reservation_state_id long, user_id long, reserved_at timestamp_ntz,"
+                                           " table_id long, event_id long, expires_at timestamp_ntz,"
+                                           " created_at timestamp_ntz, updated_at timestamp_ntz"),
+        payments=spark.createDataFrame([(50, 1, 5.0, 10, t, "pending", None, None)],
+                                       "id long, payment_method_id long, amount double, order_id long,"
+                                       " created_at timestamp_ntz, status string, voucher_url string,"
+                                       " reference_number string"),
+        venue_orders=spark.createDataFrame([(10, 7, t, 5.0, "pending", None, t, t)],
+                                           "id long, user_id long, ordered_at timestamp_ntz, total double, status string,"
+                                           " admin_msg_id long, created_at timestamp_ntz, updated_at timestamp_ntz"))
+    approved = spark.createDataFrame([(10,)], "order_id long")
+    got = {}
+    for mode in ["reaction", "manual", "guarded"]:
+        _, tables = approve_orders(db, approved, mode)
+        got[mode] = (tables["tickets"].first().ticket_state_id, tables["payments"].first().status)
+    assert got == {"reaction": (1, "verified"), "manual": (1, "pending"), "guarded": (3, "verified")}
+
+
+def test_lifecycle_options(spark, sf01, tmp_path):
+    from marquee.operators import lifecycle as L
+    from marquee.operators.loads import upsert_users
+    from marquee.sources.tables import Tables
+    db = Tables(spark, sf01)
+    plain = L.cancel_events(db)
+    freeing = L.cancel_events(db, release_tables=True, skip_closed=True)
+    assert "dico_tables" in freeing.tables and "dico_tables" not in plain.tables
+    closed = {r.request_id for r in freeing.result.filter("reason = 'event_closed'").collect()}
+    stored = {r.id: r.event_state_id for r in db.venue_events.collect()}
+    for r in plain.result.filter("status = 'accepted'").collect():
+        assert (r.request_id in closed) == (stored[r.event_id] in (4, 5))
+    checked = L.set_event_states(db, validate=True).result
+    assert "invalid_moves" in checked.columns
+    names_only = {r.telegram_id: r for r in upsert_users(db, update_contacts=False)[0].collect()}
+    users = {r.id: r for r in db.users.collect()}
+    for r in names_only.values():
+        if r.outcome == "updated":
+            assert r.email == users[r.user_id].email and r.phone_number == users[r.user_id].phone_number
