@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marquee import schemas as S
 from marquee.functions.columns import like_contains, next_six_am
 from marquee.operators import lookup
-from marquee.operators.scan import epoch_seconds, running_total
+from marquee.operators.scan import epoch_seconds, needs_split, running_total
 from marquee.operators.sizing import materialize
 from marquee.sources.requests import requests_of
 from marquee.sources.tables import Tables
@@ -67,6 +67,7 @@ def greedy_fill(cands: DataFrame, stock: DataFrame, key: str) -> DataFrame:
            .withColumn("_t", epoch_seconds(F.col("ts"))))
     decided = [cur.filter(F.col("qty") > F.col("stock")).select("request_id", F.lit(False).alias("accepted"))]
     cur = materialize(cur.filter(F.col("qty") <= F.col("stock")))
+    split = needs_split(cur, [key])
     rounds = 0
     while not cur.isEmpty():
         if rounds >= MAX_ROUNDS:
@@ -74,7 +75,7 @@ def greedy_fill(cands: DataFrame, stock: DataFrame, key: str) -> DataFrame:
             decided.append(rest)
             break
         rounds += 1
-        cur = running_total(cur, [key], ORDER, "_t", F.col("qty"), "cs")
+        cur = running_total(cur, [key], ORDER, "_t", F.col("qty"), "cs", split=split)
         fits = F.col("cs") <= F.col("stock")
         decided.append(cur.filter(fits).select("request_id", F.lit(True).alias("accepted")))
         first_miss = (cur.filter(~fits).groupBy(key)
@@ -140,7 +141,8 @@ def allocate_tickets(db: Tables) -> Sale:
                  .join(decided, "request_id", "left")
                  .withColumn("_sold_qty", F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0)))
                  .withColumn("_t", epoch_seconds(F.col("ts"))))
-    with_tier = running_total(with_tier, ["type_ticket_id"], ORDER, "_t", F.col("_sold_qty"), "_taken")
+    with_tier = running_total(with_tier, ["type_ticket_id"], ORDER, "_t", F.col("_sold_qty"), "_taken",
+                              split=needs_split(req, ["type_ticket_id"]))
     with_tier = (with_tier.join(stock.select("type_ticket_id", "stock"), "type_ticket_id", "left")
                  .withColumn("remaining_after", F.coalesce("stock", F.lit(0)) - F.col("_taken"))
                  .select("request_id", "accepted", "remaining_after"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas as S
-from marquee.operators.scan import carry_state, epoch_seconds
-from marquee.operators.sizing import broadcast_if_small
+from marquee.operators.scan import carry_state, epoch_seconds, needs_split
+from marquee.operators.sizing import broadcast_if_small, materialize
 from marquee.sources.tables import Tables
 from marquee.sources.updates import photo_hits, photo_receipts, reactions
 
@@ -44,11 +44,11 @@ def match_receipts(db: Tables, hits: DataFrame | None = None) -> DataFrame:
         "sender_id", F.col("sent_at").alias("_time"), F.lit(1).alias("_kind"), F.col("hit_id").alias("_tie"),
         F.lit(None).cast("struct<order_id:bigint,order_total:decimal(10,2)>").alias("cand"),
         "hit_id", "update_id", "sent_at", "file_id")
-    both = (o_rows.unionByName(r_rows).filter(F.col("sender_id").isNotNull() & F.col("_time").isNotNull())
-            .withColumn("_b", F.floor(epoch_seconds(F.col("_time")) / 3600))
-            .withColumn("_no", F.lit(False)))
+    both = materialize(o_rows.unionByName(r_rows).filter(F.col("sender_id").isNotNull() & F.col("_time").isNotNull())
+                       .withColumn("_b", F.floor(epoch_seconds(F.col("_time")) / 3600))
+                       .withColumn("_no", F.lit(False)))
     scanned = carry_state(both, ["sender_id"], ["_time", "_kind", "_tie"], sticky=["cand"], resettable=[],
-                          hard="_no", soft="_no")
+                          hard="_no", soft="_no", split=needs_split(both, ["sender_id"]))
     matched = scanned.filter(F.col("_kind") == 1).select(
         "hit_id", "update_id", "sender_id", "sent_at", "file_id",
         F.col("cand.order_id").alias("order_id"), F.col("cand.order_total").alias("order_total"))

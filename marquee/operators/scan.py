@@ -23,6 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 3600
+# A key with more rows than this is split into time buckets; below it one
+# window partition per key is cheaper (fewer shuffles and sorts).
+HOT_KEY_ROWS = 2_000_000
+
+
+def needs_split(df: DataFrame, keys: list[str], limit: int | None = None) -> bool:
+    """True when some key holds more than ``limit`` rows (one aggregate job).
+
+    Run it on a materialized input: it reads the input once more.
+    """
+    if not keys:
+        return True
+    limit = HOT_KEY_ROWS if limit is None else limit
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return top is not None and top > limit
 
 
 def _last_non_null(col: str, w: Window) -> Column:
@@ -30,13 +45,20 @@ def _last_non_null(col: str, w: Window) -> Column:
 
 
 def previous_values(df: DataFrame, keys: list[str], order: list[str], time_col: str,
-                    cols: list[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                    cols: list[str], bucket_seconds: int | None = None, split: bool = True) -> DataFrame:
     """Adds ``prev_<col>``: the value of the previous row of the thread, for each col.
 
     ``time_col`` is epoch seconds (long) and must be the first order column.
-    Adds the bucket column ``_b`` as well.
+    Adds the bucket column ``_b`` as well (a single bucket when ``split``
+    is off, for inputs without hot keys).
     """
-    df = df.withColumn("_b", F.floor(F.col(time_col) / bucket_seconds))
+    if not split:
+        df = df.withColumn("_b", F.lit(0).cast("long"))
+        w = Window.partitionBy(*keys).orderBy(*order)
+        for c in cols:
+            df = df.withColumn("prev_" + c, F.lag(c).over(w))
+        return df
+    df = df.withColumn("_b", F.floor(F.col(time_col) / (bucket_seconds or BUCKET_SECONDS)))
     wb = Window.partitionBy(*keys, "_b").orderBy(*order)
     for c in cols:
         df = df.withColumn("_lag_" + c, F.lag(c).over(wb))
@@ -52,11 +74,15 @@ def previous_values(df: DataFrame, keys: list[str], order: list[str], time_col:
     return df.drop("_first", *["_lag_" + c for c in cols], *["_in_" + c for c in cols])
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str) -> DataFrame:
+def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str,
+                  split: bool = True) -> DataFrame:
     """Adds ``out``: number of rows with ``flag`` true up to and including this row.
 
     Needs the bucket column ``_b`` from :func:`previous_values`.
     """
+    if not split:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum(F.col(flag).cast("long")).over(w))
     wb = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_in_bucket", F.sum(F.col(flag).cast("long")).over(wb))
     per_bucket = df.groupBy(*keys, "_b").agg(F.sum(F.col(flag).cast("long")).alias("_n"))
@@ -68,7 +94,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, o
 
 
 def carry_state(df: DataFrame, keys: list[str], order: list[str], sticky: list[str],
-                resettable: list[str], hard: str, soft: str) -> DataFrame:
+                resettable: list[str], hard: str, soft: str, split: bool = True) -> DataFrame:
     """Replace each field by the thread's state after the row.
 
     * ``sticky`` fields keep their last non-null value; cleared before a
@@ -77,8 +103,10 @@ def carry_state(df: DataFrame, keys: list[str], order: list[str], sticky: list[s
       even when that row sets them; later rows build up again.
 
     Needs ``_b`` from :func:`previous_values`.  ``hard`` and ``soft`` are
-    boolean columns.
+    boolean columns.  Without ``split`` the windows run per key only.
     """
+    if not split:
+        return _carry_state_unsplit(df, keys, order, sticky, resettable, hard, soft)
     wb = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = (df.withColumn("_h", F.sum(F.col(hard).cast("int")).over(wb))
           .withColumn("_s", F.sum((F.col(hard) | F.col(soft)).cast("int")).over(wb)))
@@ -119,8 +147,24 @@ def carry_state(df: DataFrame, keys: list[str], order: list[str], sticky: list[s
     return df.drop(*drop)
 
 
+def _carry_state_unsplit(df: DataFrame, keys: list[str], order: list[str], sticky: list[str],
+                         resettable: list[str], hard: str, soft: str) -> DataFrame:
+    """carry_state with one window partition per key (no hot keys)."""
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    df = (df.withColumn("_h", F.sum(F.col(hard).cast("int")).over(w))
+          .withColumn("_s", F.sum((F.col(hard) | F.col(soft)).cast("int")).over(w)))
+    wh = Window.partitionBy(*keys, "_h").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ws = Window.partitionBy(*keys, "_s").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for c in sticky:
+        df = df.withColumn(c, _last_non_null(c, wh))
+    for c in resettable:
+        df = df.withColumn("_eff_" + c, F.when(F.col(soft), F.lit(None)).otherwise(F.col(c)))
+        df = df.withColumn(c, _last_non_null("_eff_" + c, ws))
+    return df.drop("_h", "_s", *["_eff_" + c for c in resettable])
+
+
 def running_total(df: DataFrame, keys: list[str], order: list[str], time_col: str,
-                  value: Column, out: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                  value: Column, out: str, bucket_seconds: int | None = None, split: bool = True) -> DataFrame:
     """Adds ``out``: sum of ``value`` over the key's rows up to and including this row.
 
     Rows are cut into time buckets (``time_col`` in epoch seconds); each
@@ -128,7 +172,10 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], time_col: st
     the offsets, so neither a hot key nor an empty key list (a global
     numbering) puts all rows into one task.
     """
-    df = df.withColumn("_v", value).withColumn("_rb", F.floor(F.col(time_col) / bucket_seconds))
+    if not split and keys:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum(value).over(w))
+    df = df.withColumn("_v", value).withColumn("_rb", F.floor(F.col(time_col) / (bucket_seconds or BUCKET_SECONDS)))
     wb = Window.partitionBy(*keys, "_rb").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_in_bucket", F.sum("_v").over(wb))
     per_bucket = df.groupBy(*keys, "_rb").agg(F.sum("_v").alias("_n"))

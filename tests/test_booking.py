@@ -51,3 +51,17 @@ def test_fill_fold_fallback_agrees(spark, monkeypatch):
         want[rid] = q <= left
         left -= q if q <= left else 0
     assert by_rounds == want == by_fold
+
+
+def test_fill_split_path_agrees(spark, monkeypatch):
+    # The same hot tier decided with time-bucketed running totals.
+    from marquee.operators import scan
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(7, t0 + dt.timedelta(minutes=i * 7), i, (i * 37) % 11 + 1) for i in range(300)]
+    cands = spark.createDataFrame(rows, "k long, ts timestamp_ntz, request_id long, qty long")
+    stock = spark.createDataFrame([(7, 400)], "k long, stock long")
+    plain = {r.request_id: r.accepted for r in booking.greedy_fill(cands, stock, "k").collect()}
+    monkeypatch.setattr(scan, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(scan, "BUCKET_SECONDS", 900)
+    split = {r.request_id: r.accepted for r in booking.greedy_fill(cands, stock, "k").collect()}
+    assert plain == split

@@ -47,17 +47,14 @@ def test_session_states(spark, case):
         assert {s: got[k][s] for s in STATE} == {s: w.get(s) for s in STATE}, k
 
 
-def test_session_state_buckets_do_not_change_results(spark, case):
+def test_session_state_split_and_unsplit_agree(spark, case, monkeypatch):
     folder, msgs = case
     from marquee.operators import scan
-    old = scan.BUCKET_SECONDS
-    try:
-        scan.BUCKET_SECONDS = 10 ** 9
-        one = sorted(tuple(r) for r in messages.session_states(spark, folder).collect())
-    finally:
-        scan.BUCKET_SECONDS = old
-    many = sorted(tuple(r) for r in messages.session_states(spark, folder).collect())
-    assert one == many
+    unsplit = sorted(tuple(r) for r in messages.stream_chat_sessions_batch(spark, folder).collect())
+    monkeypatch.setattr(scan, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(scan, "BUCKET_SECONDS", 600)
+    split = sorted(tuple(r) for r in messages.stream_chat_sessions_batch(spark, folder).collect())
+    assert unsplit == split
 
 
 def test_example_phrases(spark):
