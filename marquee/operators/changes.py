@@ -2,9 +2,9 @@
 
 Jobs compute *changes* -- new values of some columns keyed by ``id`` -- and
 derive the new version of the table from them.  The change set is
-usually far smaller than the table, so it is broadcast when a size check
-allows and the table streams past it without a shuffle; beyond the bound a
-regular shuffle join takes over.
+usually far smaller than the table; it is checkpointed once, and broadcast
+when a size check allows so the table streams past it without a shuffle;
+beyond the bound a regular shuffle join takes over.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.sizing import broadcast_if_small
+from marquee.operators.sizing import broadcast_if_small, materialize
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
     """``table`` with ``cols`` replaced from ``changes`` (one row per key) where a change exists."""
-    renamed = changes.select(F.col(key), *[F.col(c).alias("_new_" + c) for c in cols],
-                             F.lit(True).alias("_changed"))
+    # The change set is computed once (it may come from joins over large
+    # tables), then sized; small sets are broadcast so the table is not
+    # shuffled at all.
+    renamed = materialize(changes.select(F.col(key), *[F.col(c).alias("_new_" + c) for c in cols],
+                                         F.lit(True).alias("_changed")))
     _, renamed = broadcast_if_small(renamed)
     joined = table.join(renamed, key, "left")
     out = [F.when(F.col("_changed"), F.col("_new_" + c)).otherwise(F.col(c)).alias(c)
@@ -85,5 +88,5 @@ def insert_audit_rows(new_rows: DataFrame, table_name: str, as_of: dt.datetime,
 
 def restrict(df: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     """Rows of ``df`` whose key is in ``keys`` (semi join; keys broadcast when small)."""
-    _, k = broadcast_if_small(keys.select(key).distinct())
+    _, k = broadcast_if_small(materialize(keys.select(key).distinct()))
     return df.join(k, key, "left_semi")
