@@ -104,3 +104,17 @@ def test_sweep_boundaries(spark, sf01):
     holds = {r.id: (r.expires_at, r.reservation_state_id) for r in db.reservations.collect()}
     assert done == {i for i, (exp, st) in holds.items() if st == 2 and exp is not None and exp < as_of}
     assert any(exp == as_of for exp, st in holds.values() if st == 2)
+
+
+def test_sweep_is_repeatable(spark, sf01):
+    # A second sweep over the first sweep's tables changes nothing.
+    db = Tables(spark, sf01)
+    as_of = dt.datetime(2025, 1, 1)
+    once = L.scheduled_sweep(db, as_of)
+    assert sum(L.state_changes(db[n], once[n], n, c).count() for n, c in
+               [("venue_events", "event_state_id"), ("dico_tables", "table_state_id"),
+                ("reservations", "reservation_state_id")]) > 0
+    again = L.scheduled_sweep(db.replace(**once), as_of)
+    for name, col in [("venue_events", "event_state_id"), ("dico_tables", "table_state_id"),
+                      ("reservations", "reservation_state_id")]:
+        assert L.state_changes(once[name], again[name], name, col).count() == 0
