@@ -271,27 +271,39 @@ def _event_tickets(db: Tables) -> DataFrame:
             .join(tiers, "type_ticket_id").select("event_id", "ticket_id"))
 
 
-def _event_orders(db: Tables, event_tickets: DataFrame) -> DataFrame:
-    """Distinct (event_id, order_id) for orders with a line naming an event ticket or reservation."""
+def _event_order_lines(db: Tables, event_tickets: DataFrame) -> DataFrame:
+    """(event_id, order_id, ticket_lines) for every order reaching an event.
+
+    ``ticket_lines`` counts the order's lines naming a ticket of the event
+    (0 when the order reaches it only through a reservation line).  One
+    pass over the lines, aggregated to (event, order) before any join.
+    """
     lines = db.order_details.select("order_id", "ticket_id", "reservation_id")
-    by_ticket = lines.join(event_tickets, "ticket_id").select("event_id", "order_id")
+    by_ticket = (lines.join(event_tickets, "ticket_id")
+                 .groupBy("event_id", "order_id").agg(F.count("*").alias("ticket_lines")))
     res = db.reservations.filter(F.col("event_id").isNotNull()).select(
         F.col("id").alias("reservation_id"), "event_id")
-    by_res = lines.join(res, "reservation_id").select("event_id", "order_id")
-    return by_ticket.unionByName(by_res).distinct()
+    by_res = (lines.join(res, "reservation_id").select("event_id", "order_id").distinct()
+              .withColumn("ticket_lines", F.lit(0).cast("long")))
+    return (by_ticket.unionByName(by_res).groupBy("event_id", "order_id")
+            .agg(F.sum("ticket_lines").alias("ticket_lines")))
 
 
-def _verified_payments(db: Tables) -> DataFrame:
+def _verified_per_order(db: Tables) -> DataFrame:
     return (db.payments.filter(F.col("status") == "verified")
-            .select(F.col("id").alias("payment_id"), "order_id", "amount"))
+            .groupBy("order_id").agg(F.sum("amount").alias("paid")))
 
 
-def _collected(db: Tables, event_tickets: DataFrame) -> DataFrame:
-    """Per event: each verified payment counted once if its order reaches the event."""
-    pays = _verified_payments(db)
-    per_order = pays.groupBy("order_id").agg(F.sum("amount").alias("paid"))
-    return (_event_orders(db, event_tickets).join(per_order, "order_id")
-            .groupBy("event_id").agg(F.sum("paid").alias("collected")))
+def _money_per_event(db: Tables, event_tickets: DataFrame) -> DataFrame:
+    """Per event: orders with ticket lines, the as-written sum and each verified payment once."""
+    eo = _event_order_lines(db, event_tickets)
+    orders = db.venue_orders.select(F.col("id").alias("order_id")).distinct().withColumn("_exists", F.lit(True))
+    paid = _verified_per_order(db)
+    joined = eo.join(orders, "order_id", "left").join(paid, "order_id", "left")
+    return joined.groupBy("event_id").agg(
+        F.count_if((F.col("ticket_lines") > 0) & F.col("_exists").isNotNull()).alias("total_orders"),
+        F.sum(F.col("paid") * F.col("ticket_lines").cast("decimal(20,0)")).alias("raw_paid"),
+        F.sum("paid").alias("collected"))
 
 
 def event_revenue(db: Tables) -> DataFrame:
@@ -305,22 +317,13 @@ def event_revenue(db: Tables) -> DataFrame:
     """
     ev = db.venue_events.select(F.col("id").alias("event_id"), "name")
     et = _event_tickets(db)
-    lines = db.order_details.select("order_id", "ticket_id")
-    ticket_lines = lines.join(et, "ticket_id")
-    orders = db.venue_orders.select(F.col("id").alias("order_id"))
-    total_orders = (ticket_lines.join(orders, "order_id", "left_semi")
-                    .groupBy("event_id").agg(F.count_distinct("order_id").alias("total_orders")))
     tickets_sold = et.groupBy("event_id").agg(F.count_distinct("ticket_id").alias("tickets_sold"))
     tables_reserved = (db.reservations.filter(F.col("event_id").isNotNull())
                        .groupBy("event_id").agg(F.count_distinct("id").alias("tables_reserved")))
-    pay_per_order = _verified_payments(db).groupBy("order_id").agg(F.sum("amount").alias("paid"))
-    as_written = (ticket_lines.join(pay_per_order, "order_id")
-                  .groupBy("event_id").agg(F.sum("paid").alias("raw_paid")))
-    collected = _collected(db, et)
+    money = _money_per_event(db, et)
     zero = F.lit(0).cast("decimal(38,2)")
-    out = (ev.join(total_orders, "event_id", "left").join(tickets_sold, "event_id", "left")
-           .join(tables_reserved, "event_id", "left").join(as_written, "event_id", "left")
-           .join(collected, "event_id", "left"))
+    out = (ev.join(money, "event_id", "left").join(tickets_sold, "event_id", "left")
+           .join(tables_reserved, "event_id", "left"))
     reserved = F.coalesce("tables_reserved", F.lit(0))
     return out.select(
         "event_id", "name",
@@ -345,7 +348,7 @@ def event_dashboard(db: Tables) -> DataFrame:
     live = (db.reservations.filter(F.col("event_id").isNotNull()
                                    & F.col("reservation_state_id").isin(S.RES_PENDING, S.RES_CONFIRMED))
             .groupBy("event_id").agg(F.count("*").alias("live_reservations")))
-    collected = _collected(db, _event_tickets(db))
+    collected = _money_per_event(db, _event_tickets(db)).select("event_id", "collected")
     out = ev.join(tiers, "event_id", "left").join(live, "event_id", "left").join(collected, "event_id", "left")
     z = F.lit(0).cast("long")
     return out.select(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from marquee.operators import reports as reports_ops
 from marquee.plans import reference_sql, reports
 from tests.compare import assert_same, duck
 
@@ -62,3 +63,43 @@ def test_event_overview_matches_model(spark, request, scale):
     got = {r.event_id: (r.name, r.state, [tuple(x) for x in r.tables], [tuple(x) for x in r.tiers])
            for r in reports.event_overview(spark, folder).collect()}
     assert got == want
+
+
+def _frames(spark, **rows):
+    from marquee import schemas
+    from marquee.sources.tables import Tables
+    frames = {name: spark.createDataFrame(rows.get(name, []), schemas.TABLES[name]) for name in schemas.TABLES}
+    return Tables(spark, "unused").replace(**frames)
+
+
+def test_revenue_counts_each_payment_once(spark):
+    # A two-ticket order paid 100 and three table-only orders paid 50 each, one event.
+    import datetime as dt
+    from decimal import Decimal as D
+    t = dt.datetime(2024, 5, 1, 22)
+    db = _frames(
+        spark,
+        venue_events=[(1, "Noche de prueba", None, t, t + dt.timedelta(hours=6), 3, t, t)],
+        type_tickets=[(10, "General", 1, 100, None, D("50.00"))],
+        tickets=[(100, 7, 10, 1, t, t), (101, 7, 10, 1, t, t)],
+        venue_orders=[(1, 7, t, D("100.00"), "approved", None, t, t)] +
+                     [(i, 8, t, D("50.00"), "approved", None, t, t) for i in (2, 3, 4)],
+        reservations=[(20 + i, 2, 8, t, i, 1, None, t, t) for i in (1, 2, 3)],
+        order_details=[(1, 1, 100, None, 1, D("50.00"), D("0.00"), 10, None),
+                       (2, 1, 101, None, 1, D("50.00"), D("0.00"), 10, None)] +
+                      [(2 + i, 1 + i, None, 20 + i, 1, D("50.00"), D("0.00"), None, i) for i in (1, 2, 3)],
+        payments=[(1, 1, D("100.00"), 1, t, "verified", None, None)] +
+                 [(1 + i, 1, D("50.00"), 1 + i, t, "verified", None, None) for i in (1, 2, 3)])
+    row = reports_ops.event_revenue(db).first()
+    assert (row.total_orders, row.tickets_sold, row.tables_reserved) == (1, 2, 3)
+    assert row.collected_as_written == D("600.00") and row.collected == D("250.00")
+
+
+def test_capacity_uses_the_override_and_counts_all_but_cancelled(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+    t = dt.datetime(2024, 5, 1)
+    db = _frames(spark, type_tickets=[(10, "VIP", 1, 2, 4, D("80.00"))],
+                 tickets=[(1, 7, 10, 5, t, t), (2, 7, 10, 2, t, t), (3, 7, 10, 3, t, t)])
+    row = reports_ops.ticket_capacity(db).first()
+    assert (row.capacity, row.sold, row.remaining) == (4, 2, 2)
