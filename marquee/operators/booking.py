@@ -129,10 +129,12 @@ def allocate_tickets(db: Tables) -> Sale:
 
     sold = (db.tickets.filter(F.col("ticket_state_id") != S.TK_CANCELLED)
             .groupBy("type_ticket_id").agg(F.count("*").alias("sold")))
-    stock = (db.type_tickets.select(F.col("id").alias("type_ticket_id"),
-                                    F.coalesce("max_override", "available_quantity").cast("long").alias("cap"))
-             .join(sold, "type_ticket_id", "left")
-             .select("type_ticket_id", "cap", (F.col("cap") - F.coalesce("sold", F.lit(0))).alias("stock")))
+    # One row per tier, used by every round and by the final running stock.
+    stock = materialize(
+        db.type_tickets.select(F.col("id").alias("type_ticket_id"),
+                               F.coalesce("max_override", "available_quantity").cast("long").alias("cap"))
+        .join(sold, "type_ticket_id", "left")
+        .select("type_ticket_id", "cap", (F.col("cap") - F.coalesce("sold", F.lit(0))).alias("stock")))
     cands = req.filter(F.col("early").isNull()).select(
         "type_ticket_id", *ORDER, F.col("quantity").alias("qty"))
     decided = materialize(greedy_fill(cands, stock.select("type_ticket_id", "stock"), "type_ticket_id"))
