@@ -86,10 +86,7 @@ def process_payment_receipts(spark: SparkSession, folder: str, out: str | None =
     pays = _payment_rows(numbered)
     persist(spark, out, {"payments": db.payments.unionByName(pays)})
     copies = write_and_read(spark, P.receipt_fanout(db, matched), out, "admin_copies_outbox")
-    tracking = copies.select("order_id", "admin_telegram_id",
-                             F.concat(F.lit("receipt:"), F.col("hit_id").cast("string")).alias("message_id"),
-                             F.lit(AS_OF).cast("timestamp_ntz").alias("created_at"))
-    write_parquet(tracking, os.path.join(out, "tables"), "admin_payment_msgs")
+    write_parquet(tracking_rows(db), os.path.join(out, "tables"), "admin_payment_msgs")
     write_parquet(insert_audit_rows(pays, "payments", AS_OF), out, "audit_logs")
     n_copies = copies.groupBy("hit_id").agg(F.count("*").alias("admin_copies"))
     return (matched.join(numbered.select("hit_id", "payment_id"), "hit_id", "left")
@@ -101,14 +98,26 @@ def process_payment_receipts(spark: SparkSession, folder: str, out: str | None =
                     .otherwise(F.lit(0)).cast("long").alias("admin_copies")))
 
 
+def tracking_rows(db: Tables) -> DataFrame:
+    """Receipt copies sent to admins, one per (admin, message), as the receipt job records them."""
+    copies = P.receipt_fanout(db, P.match_receipts(db))
+    return copies.select("order_id", "admin_telegram_id",
+                         F.concat(F.lit("receipt:"), F.col("hit_id").cast("string")).alias("message_id"),
+                         F.lit(AS_OF).cast("timestamp_ntz").alias("created_at"))
+
+
+def _remaining_tracking(db: Tables, approved: DataFrame) -> DataFrame:
+    return tracking_rows(db).join(approved.select("order_id"), "order_id", "left_anti")
+
+
 def approve_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Approve orders by admin reaction; writes the updated tables."""
+    """Approve orders by admin reaction; writes the updated tables and drops their tracking rows."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "approve_orders")
     approved = write_and_read(spark, P.approval_reactions(db), out, "approvals")
     counts, tables = P.approve_orders(db, approved)
     counts = write_and_read(spark, counts, out, "approval_counts")
-    persist(spark, out, tables)
+    persist(spark, out, {**tables, "admin_payment_msgs": _remaining_tracking(db, approved)})
     return counts
 
 
@@ -119,7 +128,7 @@ def process_payment_approvals(spark: SparkSession, folder: str, out: str | None
     approved = write_and_read(spark, P.approval_reactions(db), out, "approvals")
     counts, tables = P.approve_orders(db, approved)
     counts = write_and_read(spark, counts, out, "approval_counts")
-    persist(spark, out, tables)
+    persist(spark, out, {**tables, "admin_payment_msgs": _remaining_tracking(db, approved)})
     notices = write_and_read(spark, P.approval_notices(db, approved), out, "buyer_notices_outbox")
     ids = approved.select(F.col("order_id").alias("id"))
     audit = audit_rows(restrict(db.venue_orders, ids), restrict(tables["venue_orders"], ids), "venue_orders", AS_OF)
