@@ -65,3 +65,34 @@ def test_fill_split_path_agrees(spark, monkeypatch):
     monkeypatch.setattr(scan, "BUCKET_SECONDS", 900)
     split = {r.request_id: r.accepted for r in booking.greedy_fill(cands, stock, "k").collect()}
     assert plain == split
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_create_orders_numbers_sales_and_holds_together(spark, request, scale, tmp_path):
+    folder = request.getfixturevalue(scale)
+    tool_calls, users, tiers, orders, prices = booking_model.load(folder, "tool_calls", "users", "type_tickets",
+                                                                  "venue_orders", "table_prices")
+    sold = booking_model.allocate(folder)
+    held = booking_model.reserve(folder)
+    price_of_tier = {t["id"]: t["price"] for t in tiers}
+    events = booking_model.load(folder, "venue_events")[0]
+    tables = booking_model.load(folder, "dico_tables")[0]
+    rows = []
+    for r in booking_model.requests(tool_calls, "buy_tickets"):
+        reason, tier, _ = sold[r["request_id"]]
+        if reason is None:
+            q = r["a"]["quantity"]
+            rows.append((r["ts"], r["request_id"], price_of_tier[tier] * q, q))
+    for r in booking_model.requests(tool_calls, "reserve_table"):
+        if held[r["request_id"]] is None:
+            ev = booking_model.event_of(events, r["a"]["event_name"])
+            tid = min(t["id"] for t in tables if t["number"] == r["a"]["table_number"])
+            cands = sorted((p["id"], p["price"]) for p in prices if p["table_id"] == tid and p["event_id"] == ev)
+            rows.append((r["ts"], r["request_id"], cands[0][1] if cands else 0, 1))
+    rows.sort()
+    top = max(o["id"] for o in orders)
+    want = {rid: (top + i, float(total), lines) for i, (_, rid, total, lines) in enumerate(
+        [x for x in rows if x[2] >= 0], start=1)}
+    got = {r.request_id: (r.order_id, float(r.total), r.lines)
+           for r in plans.create_orders(spark, folder, str(tmp_path / "run")).collect()}
+    assert got == want

@@ -113,3 +113,44 @@ def test_approval_reactions(spark, request, scale):
     want = {oid: (v[1], v[2]) for oid, v in best.items()}
     got = {r.order_id: (r.hit_id, r.admin_telegram_id) for r in payments.approval_reactions(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_receipt_job_outputs_agree(spark, request, scale, tmp_path):
+    folder = request.getfixturevalue(scale)
+    users, pays = _load(folder, "users", "payments")
+    admins = {u["telegram_id"] for u in users if u["type_user_id"] == 1 and u["telegram_id"] is not None}
+    want = _receipt_model(folder)
+    out = tmp_path / "run"
+    got = {r.hit_id: r for r in payments.process_payment_receipts(spark, folder, str(out)).collect()}
+    assert set(got) == set(want)
+    recorded = [r for r in got.values() if r.status == "recorded"]
+    assert all(r.admin_copies == len(admins) for r in recorded)
+    assert all(got[h].order_id == o for h, (o, _) in want.items())
+    ids = sorted(r.payment_id for r in recorded)
+    top = max(p["id"] for p in pays)
+    assert ids == list(range(top + 1, top + 1 + len(recorded)))
+    grown = spark.read.parquet(str(out / "tables" / "payments.parquet"))
+    assert grown.count() == len(pays) + len(recorded)
+    audit = spark.read.parquet(str(out / "audit_logs.parquet"))
+    assert audit.filter("action = 'INSERT' AND table_name = 'payments'").count() == len(recorded)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_approval_job_notifies_buyers_once(spark, request, scale, tmp_path):
+    folder = request.getfixturevalue(scale)
+    users, orders = _load(folder, "users", "venue_orders")
+    out = tmp_path / "run"
+    got = {r.order_id: r for r in payments.process_payment_approvals(spark, folder, str(out)).collect()}
+    approved = {r.order_id for r in payments.approval_reactions(spark, folder).collect()}
+    assert set(got) == approved and approved
+    buyer = {o["id"]: o["user_id"] for o in orders}
+    tg = {}
+    for u in users:
+        tg.setdefault(u["id"], u["telegram_id"])
+    for oid, r in got.items():
+        assert r.notified == (tg.get(buyer[oid]) is not None)
+    new_orders = spark.read.parquet(str(out / "tables" / "venue_orders.parquet"))
+    assert new_orders.filter(new_orders.id.isin(list(approved))).filter("status = 'approved'").count() >= len(approved)
+    notices = spark.read.parquet(str(out / "buyer_notices_outbox.parquet")).collect()
+    assert all(str(n.order_id) in n.message for n in notices)
