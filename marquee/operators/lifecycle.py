@@ -117,6 +117,15 @@ def state_changes(before: DataFrame, after: DataFrame, table_name: str, state_co
 EVENT_MOVES = {(S.EV_DRAFT, S.EV_PUBLISHED), (S.EV_PUBLISHED, S.EV_ONGOING), (S.EV_ONGOING, S.EV_FINISHED)}
 
 
+def event_state_steps(db: Tables) -> DataFrame:
+    """(event_id, request_id, ts, new_state): one step per state request and matching event."""
+    req = requests_of(db.tool_calls, "set_event_state")
+    req = req.withColumn("new_state", code_of(F.col("state"), S.EVENT_STATES))
+    pairs = lookup.matching_events(req.select(F.col("event_name").alias("search_text")), db.venue_events)
+    return (req.join(pairs, req["event_name"] == pairs["search_text"])
+            .select("event_id", "request_id", "ts", "new_state"))
+
+
 def set_event_states(db: Tables, validate: bool = False) -> Outcome:
     """Apply state-change requests to every event whose name matches.
 
@@ -128,12 +137,7 @@ def set_event_states(db: Tables, validate: bool = False) -> Outcome:
     previous state of each step comes from a bucketed scan so an event
     named by a third of all requests is not one task.
     """
-    req = requests_of(db.tool_calls, "set_event_state")
-    req = req.withColumn("new_state", code_of(F.col("state"), S.EVENT_STATES))
-    pairs = lookup.matching_events(req.select(F.col("event_name").alias("search_text")), db.venue_events)
-    steps = (req.join(pairs, req["event_name"] == pairs["search_text"])
-             .select("event_id", "request_id", "ts", "new_state",
-                     F.unix_seconds(F.col("ts").cast("timestamp")).alias("_t")))
+    steps = event_state_steps(db).withColumn("_t", F.unix_seconds(F.col("ts").cast("timestamp")))
     steps = previous_values(steps, ["event_id"], ORDER, "_t", ["new_state", "request_id"])
     stored = db.venue_events.select(F.col("id").alias("event_id"), F.col("event_state_id").alias("stored"))
     steps = steps.join(stored, "event_id")

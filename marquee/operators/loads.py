@@ -211,8 +211,8 @@ def create_table_batches(db: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
                      "table_types": type_rows}
 
 
-def upsert_table_prices(db: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per (table, event) the last accepted price request wins. Returns (pairs, outcomes, table_prices)."""
+def price_writes_by_number(db: Tables) -> tuple[DataFrame, DataFrame]:
+    """set_table_price requests as (table_id, event_id, price, ts, request_id) writes, and outcomes."""
     req = requests_of(db.tool_calls, "set_table_price")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events)
     by_number = (db.dico_tables.groupBy(F.col("number").cast("long").alias("table_number"))
@@ -221,19 +221,36 @@ def upsert_table_prices(db: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     reason = F.when(F.col("event_id").isNull(), "unknown_event").when(F.col("table_id").isNull(), "unknown_table")
     req = materialize(req.withColumn("reason", reason))
     outcomes = req.select("request_id", _status(F.col("reason")).alias("status"), "reason")
-    win = (req.filter(F.col("reason").isNull()).groupBy("table_id", "event_id")
-           .agg(F.max_by(F.struct("price", "request_id", "ts"), _order()).alias("w"))
-           .select("table_id", "event_id", F.col("w.price").cast(S.MONEY).alias("price"),
-                   F.col("w.request_id").alias("last_request_id"), F.col("w.ts").alias("ts")))
-    prices = _upsert_prices_ordered(db.table_prices, win)
+    writes = req.filter(F.col("reason").isNull()).select(
+        "table_id", "event_id", F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
+    return writes, outcomes
+
+
+def last_price_writes(writes: DataFrame) -> DataFrame:
+    """Per (table, event) the latest write: (table_id, event_id, price, last_request_id, ts)."""
+    return (writes.groupBy("table_id", "event_id")
+            .agg(F.max_by(F.struct("price", "request_id", "ts"), _order()).alias("w"))
+            .select("table_id", "event_id", F.col("w.price").alias("price"),
+                    F.col("w.request_id").alias("last_request_id"), F.col("w.ts").alias("ts")))
+
+
+def upsert_table_prices(db: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per (table, event) the last accepted price request wins. Returns (pairs, outcomes, table_prices)."""
+    writes, outcomes = price_writes_by_number(db)
+    win = last_price_writes(writes)
+    prices = merge_prices(db.table_prices, win)
     ids = prices.groupBy("table_id", "event_id").agg(F.min("id").alias("price_id"))
     pairs = win.join(ids, ["table_id", "event_id"]).select("table_id", "event_id", "price", "price_id",
                                                             "last_request_id")
     return pairs, outcomes, prices
 
 
-def _upsert_prices_ordered(stored: DataFrame, win: DataFrame) -> DataFrame:
-    """Like _upsert_prices, numbering new pairs in the order of their winning request."""
+def merge_prices(stored: DataFrame, win: DataFrame) -> DataFrame:
+    """Merge per-pair winning prices into table_prices.
+
+    Existing pairs keep their ids and take the new price; new pairs get ids
+    after the highest, in the order of their winning request.
+    """
     keys = ["table_id", "event_id"]
     existing = stored.groupBy(*keys).agg(F.min("id").alias("id"))
     w = win.join(existing, keys, "left")
@@ -246,19 +263,20 @@ def _upsert_prices_ordered(stored: DataFrame, win: DataFrame) -> DataFrame:
     return updated.unionByName(fresh.select(F.col("new_id").alias("id"), *keys, "price"))
 
 
-def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
-    """One price for every table of a type for an event; the last request per pair wins."""
+def price_writes_by_type(db: Tables) -> DataFrame:
+    """price_tables_by_type requests as one write per table of the named type."""
     req = requests_of(db.tool_calls, "price_tables_by_type")
     req = req.withColumn("table_type_id", code_of(F.col("table_type"), S.TABLE_TYPES))
     req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull())
     tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
-    pairs = req.join(tables, "table_type_id")
-    win = (pairs.groupBy("table_id", "event_id")
-           .agg(F.max_by(F.struct("price", "request_id", "ts"), _order()).alias("w"))
-           .select("table_id", "event_id", F.col("w.price").cast(S.MONEY).alias("price"),
-                   F.col("w.request_id").alias("last_request_id"), F.col("w.ts").alias("ts")))
-    win = materialize(win)
-    prices = _upsert_prices_ordered(db.table_prices, win)
+    return req.join(tables, "table_type_id").select(
+        "table_id", "event_id", F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
+
+
+def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
+    """One price for every table of a type for an event; the last request per pair wins."""
+    win = materialize(last_price_writes(price_writes_by_type(db)))
+    prices = merge_prices(db.table_prices, win)
     return win.select("table_id", "event_id", "price", "last_request_id"), prices
 
 
