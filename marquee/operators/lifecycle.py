@@ -117,16 +117,27 @@ def state_changes(before: DataFrame, after: DataFrame, table_name: str, state_co
 EVENT_MOVES = {(S.EV_DRAFT, S.EV_PUBLISHED), (S.EV_PUBLISHED, S.EV_ONGOING), (S.EV_ONGOING, S.EV_FINISHED)}
 
 
-def event_state_steps(db: Tables) -> DataFrame:
-    """(event_id, request_id, ts, new_state): one step per state request and matching event."""
+def event_state_steps(db: Tables, created: DataFrame | None = None) -> DataFrame:
+    """(event_id, request_id, ts, new_state): one step per state request and matching event.
+
+    ``created`` (event_id, created_ts, created_request_id) hides events added
+    in the same run from requests made before them.
+    """
     req = requests_of(db.tool_calls, "set_event_state")
     req = req.withColumn("new_state", code_of(F.col("state"), S.EVENT_STATES))
     pairs = lookup.matching_events(req.select(F.col("event_name").alias("search_text")), db.venue_events)
-    return (req.join(pairs, req["event_name"] == pairs["search_text"])
-            .select("event_id", "request_id", "ts", "new_state"))
-
-
-def set_event_states(db: Tables, validate: bool = False) -> Outcome:
+    steps = (req.join(pairs, req["event_name"] == pairs["search_text"])
+             .select("event_id", "request_id", "ts", "new_state"))
+    if created is not None:
+        steps = (steps.join(created, "event_id", "left")
+                 .filter(F.col("created_ts").isNull()
+                         | (F.struct(F.col("created_ts"), F.col("created_request_id"))
+                            < F.struct(F.col("ts"), F.col("request_id"))))
+                 .select("event_id", "request_id", "ts", "new_state"))
+    return steps
+
+
+def set_event_states(db: Tables, validate: bool = False, created: DataFrame | None = None) -> Outcome:
     """Apply state-change requests to every event whose name matches.
 
     Any transition is applied.  With ``validate`` the result also has
@@ -137,7 +148,7 @@ def set_event_states(db: Tables, validate: bool = False) -> Outcome:
     previous state of each step comes from a bucketed scan so an event
     named by a third of all requests is not one task.
     """
-    steps = event_state_steps(db).withColumn("_t", F.unix_seconds(F.col("ts").cast("timestamp")))
+    steps = event_state_steps(db, created).withColumn("_t", F.unix_seconds(F.col("ts").cast("timestamp")))
     steps = previous_values(steps, ["event_id"], ORDER, "_t", ["new_state", "request_id"])
     stored = db.venue_events.select(F.col("id").alias("event_id"), F.col("event_state_id").alias("stored"))
     steps = steps.join(stored, "event_id")
@@ -159,7 +170,8 @@ def set_event_states(db: Tables, validate: bool = False) -> Outcome:
     return Outcome(result, {"venue_events": apply_changes(db.venue_events, changes, ["event_state_id"])})
 
 
-def cancel_events(db: Tables, release_tables: bool = False, skip_closed: bool = False) -> Outcome:
+def cancel_events(db: Tables, release_tables: bool = False, skip_closed: bool = False,
+                  created: DataFrame | None = None) -> Outcome:
     """Cancel events by name: live tickets and reservations first, then the event.
 
     By default tables stay reserved (the event's own cancellation frees
@@ -169,7 +181,7 @@ def cancel_events(db: Tables, release_tables: bool = False, skip_closed: bool =
     ('event_closed'), as the stored procedure does.
     """
     req = requests_of(db.tool_calls, "cancel_event")
-    req = lookup.resolve_event_column(req, "event_name", db.venue_events)
+    req = lookup.resolve_event_column(req, "event_name", db.venue_events, created=created)
     if skip_closed:
         closed = db.venue_events.filter(F.col("event_state_id").isin(S.EV_FINISHED, S.EV_CANCELLED)).select(
             F.col("id").alias("event_id"), F.lit(True).alias("_closed"))

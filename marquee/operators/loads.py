@@ -169,7 +169,7 @@ def _resolve_overlaps(cand: DataFrame) -> DataFrame:
     return out
 
 
-def create_table_batches(db: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Batches of tables by type name, numbered after the highest number; optional pricing."""
     req = requests_of(db.tool_calls, "create_table_batch")
     lowered = F.lower(F.col("table_type"))
@@ -180,7 +180,7 @@ def create_table_batches(db: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     new_types = number_in_order(new_names, len(S.TABLE_TYPES), "new_type_id").select("type_name", "new_type_id")
     req = (req.join(new_types, lowered == F.col("type_name"), "left")
            .withColumn("table_type_id", F.coalesce(known, F.col("new_type_id"))))
-    req = lookup.resolve_event_column(req, "event_name", db.venue_events, "priced_event_id")
+    req = lookup.resolve_event_column(req, "event_name", db.venue_events, "priced_event_id", created=created)
     req = req.withColumn("n", F.greatest(F.coalesce(F.col("count"), F.lit(0)), F.lit(0)))
     req = req.withColumn("_t", epoch_seconds(F.col("ts")))
     req = running_total(req, [], ORDER, "_t", F.col("n"), "_cum")
@@ -211,10 +211,10 @@ def create_table_batches(db: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
                      "table_types": type_rows}
 
 
-def price_writes_by_number(db: Tables) -> tuple[DataFrame, DataFrame]:
+def price_writes_by_number(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """set_table_price requests as (table_id, event_id, price, ts, request_id) writes, and outcomes."""
     req = requests_of(db.tool_calls, "set_table_price")
-    req = lookup.resolve_event_column(req, "event_name", db.venue_events)
+    req = lookup.resolve_event_column(req, "event_name", db.venue_events, created=created)
     by_number = (db.dico_tables.groupBy(F.col("number").cast("long").alias("table_number"))
                  .agg(F.min("id").alias("table_id")))
     req = req.join(by_number, "table_number", "left")
@@ -280,10 +280,10 @@ def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
     return win.select("table_id", "event_id", "price", "last_request_id"), prices
 
 
-def create_ticket_types(db: Tables) -> tuple[DataFrame, DataFrame]:
+def create_ticket_types(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Tiers added to events named in requests; repeated names allowed."""
     req = requests_of(db.tool_calls, "create_ticket_type")
-    req = lookup.resolve_event_column(req, "event_name", db.venue_events)
+    req = lookup.resolve_event_column(req, "event_name", db.venue_events, created=created)
     req = materialize(req.withColumn("reason", F.when(F.col("event_id").isNull(), "unknown_event")))
     acc = number_in_order(req.filter(F.col("reason").isNull()), max_id(db.type_tickets), "created_id")
     out = req.join(acc.select("request_id", "created_id"), "request_id", "left")

@@ -92,14 +92,33 @@ def resolve_texts(texts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def resolve_event_column(df: DataFrame, text_col: str, events: DataFrame,
-                         out: str = "event_id") -> DataFrame:
-    """Adds ``out``: the lowest-id event whose name matches ``df[text_col]``."""
+                         out: str = "event_id", created: DataFrame | None = None) -> DataFrame:
+    """Adds ``out``: the lowest-id event whose name matches ``df[text_col]``.
+
+    ``created`` -- (event_id, created_ts, created_request_id) of events added
+    by requests of the same run -- makes each such event visible only to
+    requests after the one that created it; ``df`` then needs ``ts`` and
+    ``request_id``.
+    """
+    if created is not None:
+        return _resolve_as_of(df, text_col, events, out, created)
     resolved = resolve_texts(df.select(F.col(text_col).alias("search_text")), events)
     resolved = resolved.select(F.col("search_text").alias("_st"), F.col("event_id").alias(out))
     return (df.join(resolved, df[text_col] == resolved["_st"], "left")
             .drop("_st"))
 
 
+def _resolve_as_of(df: DataFrame, text_col: str, events: DataFrame, out: str, created: DataFrame) -> DataFrame:
+    pairs = matching_events(df.select(F.col(text_col).alias("search_text")), events)
+    reqs = df.select("request_id", "ts", F.col(text_col).alias("search_text"))
+    seen = (reqs.join(pairs, "search_text").join(created, "event_id", "left")
+            .filter(F.col("created_ts").isNull()
+                    | (F.struct(F.col("created_ts"), F.col("created_request_id"))
+                       < F.struct(F.col("ts"), F.col("request_id"))))
+            .groupBy("request_id").agg(F.min("event_id").alias(out)))
+    return df.join(seen, "request_id", "left")
+
+
 def user_by_chat(users: DataFrame) -> DataFrame:
     """(telegram_id, user_id) with the lowest user id per chat id."""
     return (users.filter(F.col("telegram_id").isNotNull())

@@ -58,46 +58,52 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
 
     Kinds run in dependency order -- events, tables, prices, tiers, state
     changes, cancellations, approvals -- so a tier request sees the events
-    created in the same run.  Within a kind, requests apply in time order,
-    and where two kinds write the same value the latest request wins: a
-    price set per table or per type, an event state set by a state change
-    or a cancellation.
+    created in the same run -- but only requests made after the event was
+    created.  Within a kind, requests apply in time order, and where two
+    kinds write the same value the latest request wins: a price set per
+    table or per type, an event state set by a state change or a
+    cancellation.
     """
     out = out or run_folder(spark, "apply_admin_commands")
     db = Tables(spark, folder)
     outcomes = []
     o, ev = LD.create_events(db)
     outcomes.append(_outcomes(o, "create_event"))
+    # Events created in this run are visible only to requests made after them.
+    created = write_and_read(spark, o.filter(F.col("status") == "accepted").join(
+        requests_of(db.tool_calls, "create_event").select("request_id", "ts"), "request_id").select(
+        F.col("created_id").alias("event_id"), F.col("ts").alias("created_ts"),
+        F.col("request_id").alias("created_request_id")), out, "created_events")
     db = db.replace(**_checkpointed(spark, out, "1", {"venue_events": ev}))
     o, tables = LD.create_tables(db)
     outcomes.append(_outcomes(o, "create_table_range"))
     db = db.replace(**_checkpointed(spark, out, "2", {"dico_tables": tables}))
-    o, t = LD.create_table_batches(db)
+    o, t = LD.create_table_batches(db, created)
     outcomes.append(o.select("request_id", F.lit("create_table_batch").alias("tool"),
                              F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")))
     db = db.replace(**_checkpointed(spark, out, "3", {k: v for k, v in t.items() if k != "table_types"}))
     # Prices set per table and per type write the same (table, event) pairs;
     # the latest write of either kind wins.
-    by_number, o = LD.price_writes_by_number(db)
+    by_number, o = LD.price_writes_by_number(db, created)
     outcomes.append(_outcomes(o, "set_table_price"))
     writes = by_number.unionByName(LD.price_writes_by_type(db))
     prices = LD.merge_prices(db.table_prices, LD.last_price_writes(writes))
     db = db.replace(**_checkpointed(spark, out, "4", {"table_prices": prices}))
-    o, tiers = LD.create_ticket_types(db)
+    o, tiers = LD.create_ticket_types(db, created)
     outcomes.append(_outcomes(o, "create_ticket_type"))
     db = db.replace(**_checkpointed(spark, out, "6", {"type_tickets": tiers}))
     db_before_states = db
-    st = L.set_event_states(db)
+    st = L.set_event_states(db, created=created)
     released = L.release_tables_of(db.replace(**st.tables), st.result.filter("releases_tables"))
     db = db.replace(**_checkpointed(spark, out, "7", {**st.tables, **released.tables}))
-    ce = L.cancel_events(db)
+    ce = L.cancel_events(db, created=created)
     outcomes.append(_outcomes(ce.result, "cancel_event"))
     # An event's final state is set by its latest state request or
     # cancellation, whichever came later.
     cancels = (ce.result.filter(F.col("status") == "accepted")
                .join(requests_of(db.tool_calls, "cancel_event").select("request_id", "ts"), "request_id")
                .select("event_id", "request_id", "ts", F.lit(5).cast("long").alias("new_state")))
-    last = (L.event_state_steps(db_before_states).unionByName(cancels).groupBy("event_id")
+    last = (L.event_state_steps(db_before_states, created).unionByName(cancels).groupBy("event_id")
             .agg(F.max_by("new_state", F.struct("ts", "request_id")).alias("event_state_id"))
             .withColumnRenamed("event_id", "id"))
     ce.tables["venue_events"] = apply_changes(db_before_states.venue_events, last, ["event_state_id"])
