@@ -50,7 +50,44 @@ def manual_approvals(db: Tables) -> tuple[DataFrame, DataFrame]:
     out = req.join(firsts.withColumn("_win", F.lit(True)), ["order_id", "request_id"], "left")
     outcome = out.select("request_id", F.when(F.col("_win"), "accepted").otherwise("rejected").alias("status"),
                          F.when(F.col("_win").isNull(), "not_pending").alias("reason"))
-    return outcome, firsts.select("order_id")
+    return outcome, firsts.join(req.select("request_id", "ts"), "request_id").select("order_id", "request_id", "ts")
+
+
+def _cancel_and_approve(db: Tables, cancels: DataFrame, approved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tickets and holds after event cancellations and manual approvals, in request order.
+
+    A cancellation ends live tickets (active, pending) and live holds
+    (pending, confirmed) of its event; an approval makes its order's
+    tickets active and holds confirmed whatever their state.  Per row the
+    latest operation decides: an approval after the last cancellation
+    revives, a cancellation after an approval cancels again.
+    """
+    order_key = F.struct("ts", "request_id")
+    cancel_at = cancels.groupBy("event_id").agg(F.max(order_key).alias("tc"))
+    lines = db.order_details.select("order_id", "ticket_id", "reservation_id").join(approved, "order_id")
+    ticket_ok = (lines.filter(F.col("ticket_id").isNotNull()).groupBy(F.col("ticket_id").alias("id"))
+                 .agg(F.max(order_key).alias("ta")))
+    hold_ok = (lines.filter(F.col("reservation_id").isNotNull()).groupBy(F.col("reservation_id").alias("id"))
+               .agg(F.max(order_key).alias("ta")))
+
+    def settle(state, live, approved_state):
+        ta, tc = F.col("ta"), F.col("tc")
+        revived = ta.isNotNull() & (tc.isNull() | (ta > tc))
+        ended = tc.isNotNull() & (ta.isNotNull() | state.isin(*live))
+        return F.when(revived, F.lit(approved_state)).when(ended, F.lit(3)).otherwise(state).cast("long")
+
+    tier_event = db.type_tickets.select(F.col("id").alias("type_ticket_id"), F.col("event_id").alias("_ev"))
+    tk = (db.tickets.join(tier_event, "type_ticket_id", "left")
+          .join(cancel_at.withColumnRenamed("event_id", "_ev"), "_ev", "left")
+          .join(ticket_ok, "id", "left"))
+    tickets = tk.withColumn("ticket_state_id", settle(F.col("ticket_state_id"), [1, 5], 1)).select(
+        *db.tickets.columns)
+    rs = (db.reservations.join(cancel_at.withColumnRenamed("event_id", "_ev"),
+                               F.col("event_id") == F.col("_ev"), "left").drop("_ev")
+          .join(hold_ok, "id", "left"))
+    reservations = rs.withColumn("reservation_state_id", settle(F.col("reservation_state_id"), [1, 2], 2)).select(
+        *db.reservations.columns)
+    return tickets, reservations
 
 
 def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -98,20 +135,22 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     db = db.replace(**_checkpointed(spark, out, "7", {**st.tables, **released.tables}))
     ce = L.cancel_events(db, created=created)
     outcomes.append(_outcomes(ce.result, "cancel_event"))
-    # An event's final state is set by its latest state request or
-    # cancellation, whichever came later.
     cancels = (ce.result.filter(F.col("status") == "accepted")
                .join(requests_of(db.tool_calls, "cancel_event").select("request_id", "ts"), "request_id")
-               .select("event_id", "request_id", "ts", F.lit(5).cast("long").alias("new_state")))
-    last = (L.event_state_steps(db_before_states, created).unionByName(cancels).groupBy("event_id")
+               .select("event_id", "request_id", "ts"))
+    # An event's final state is set by its latest state request or
+    # cancellation, whichever came later.
+    last = (L.event_state_steps(db_before_states, created)
+            .unionByName(cancels.withColumn("new_state", F.lit(5).cast("long"))).groupBy("event_id")
             .agg(F.max_by("new_state", F.struct("ts", "request_id")).alias("event_state_id"))
             .withColumnRenamed("event_id", "id"))
-    ce.tables["venue_events"] = apply_changes(db_before_states.venue_events, last, ["event_state_id"])
-    db = db.replace(**_checkpointed(spark, out, "8", ce.tables))
+    events = apply_changes(db_before_states.venue_events, last, ["event_state_id"])
     o, approved = manual_approvals(db)
     outcomes.append(_outcomes(o, "approve_order"))
-    _, tables = P.approve_orders(db, approved, mode="manual")
-    db = db.replace(**_checkpointed(spark, out, "9", tables))
+    _, tables = P.approve_orders(db, approved.select("order_id"), mode="manual")
+    tickets, reservations = _cancel_and_approve(db, cancels, approved)
+    db = db.replace(**_checkpointed(spark, out, "8", {"venue_events": events, "venue_orders": tables["venue_orders"],
+                                                      "tickets": tickets, "reservations": reservations}))
     persist(spark, out, {n: db[n] for n in ["venue_events", "dico_tables", "table_prices", "type_tickets",
                                              "tickets", "reservations", "venue_orders"]})
     result = outcomes[0]

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import shutil
+from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,3 +49,29 @@ def test_admin_run_respects_request_time(spark, sf001, tmp_path):
     events = spark.read.parquet(str(out / "tables" / "venue_events.parquet"))
     gala = events.filter("name = 'Gala Marquesina'").collect()
     assert len(gala) == 1 and gala[0].event_state_id == 2
+
+
+def test_cancellation_and_approval_follow_request_time(spark):
+    # Made-up rows: ticket 1 approved after its event was cancelled (revived),
+    # ticket 2 approved before the cancellation (cancelled again).
+    from marquee import schemas
+    from marquee.sources.tables import Tables
+    from marquee.plans.workflows import _cancel_and_approve
+    t = dt.datetime(2024, 6, 1)
+    rows = {
+        "tickets": [(1, 7, 10, 3, t, t), (2, 7, 10, 1, t, t), (3, 7, 10, 2, t, t)],
+        "type_tickets": [(10, "General", 1, 100, None, D("10.00"))],
+        "order_details": [(1, 100, 1, None, 1, D("10.00"),
+                           D("0.00"), 10, None),
+                          (2, 200, 2, None, 1, D("10.00"),
+                           D("0.00"), 10, None)],
+        "reservations": [],
+    }
+    db = Tables(spark, "unused").replace(**{n: spark.createDataFrame(rows.get(n, []), schemas.TABLES[n])
+                                             for n in ["tickets", "type_tickets", "order_details", "reservations"]})
+    cancels = spark.createDataFrame([(1, 50, t + dt.timedelta(hours=1))], "event_id long, request_id long, ts timestamp_ntz")
+    approved = spark.createDataFrame([(100, 60, t + dt.timedelta(hours=2)), (200, 40, t)],
+                                     "order_id long, request_id long, ts timestamp_ntz")
+    tickets, _ = _cancel_and_approve(db, cancels, approved)
+    got = {r.id: r.ticket_state_id for r in tickets.collect()}
+    assert got == {1: 1, 2: 3, 3: 2}
