@@ -211,13 +211,34 @@ def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[
                      "table_types": type_rows}
 
 
-def price_writes_by_number(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """set_table_price requests as (table_id, event_id, price, ts, request_id) writes, and outcomes."""
+def _visible(df: DataFrame, created_tables: DataFrame | None) -> DataFrame:
+    """Rows whose table existed when the request was made (``created_tables``: id, created_ts, created_request_id)."""
+    if created_tables is None:
+        return df
+    return (df.join(created_tables.withColumnRenamed("id", "table_id"), "table_id", "left")
+            .filter(F.col("created_ts").isNull()
+                    | (F.struct(F.col("created_ts"), F.col("created_request_id"))
+                       < F.struct(F.col("ts"), F.col("request_id"))))
+            .drop("created_ts", "created_request_id"))
+
+
+def price_writes_by_number(db: Tables, created: DataFrame | None = None,
+                           created_tables: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """set_table_price requests as (table_id, event_id, price, ts, request_id) writes, and outcomes.
+
+    ``created`` / ``created_tables`` hide events and tables added in the same
+    run from requests made before them.
+    """
     req = requests_of(db.tool_calls, "set_table_price")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events, created=created)
-    by_number = (db.dico_tables.groupBy(F.col("number").cast("long").alias("table_number"))
-                 .agg(F.min("id").alias("table_id")))
-    req = req.join(by_number, "table_number", "left")
+    if created_tables is None:
+        by_number = (db.dico_tables.groupBy(F.col("number").cast("long").alias("table_number"))
+                     .agg(F.min("id").alias("table_id")))
+        req = req.join(by_number, "table_number", "left")
+    else:
+        numbered = db.dico_tables.select(F.col("id").alias("table_id"), F.col("number").cast("long").alias("table_number"))
+        cands = _visible(req.select("request_id", "ts", "table_number").join(numbered, "table_number"), created_tables)
+        req = req.join(cands.groupBy("request_id").agg(F.min("table_id").alias("table_id")), "request_id", "left")
     reason = F.when(F.col("event_id").isNull(), "unknown_event").when(F.col("table_id").isNull(), "unknown_table")
     req = materialize(req.withColumn("reason", reason))
     outcomes = req.select("request_id", _status(F.col("reason")).alias("status"), "reason")
@@ -263,13 +284,14 @@ def merge_prices(stored: DataFrame, win: DataFrame) -> DataFrame:
     return updated.unionByName(fresh.select(F.col("new_id").alias("id"), *keys, "price"))
 
 
-def price_writes_by_type(db: Tables) -> DataFrame:
-    """price_tables_by_type requests as one write per table of the named type."""
+def price_writes_by_type(db: Tables, created_tables: DataFrame | None = None) -> DataFrame:
+    """price_tables_by_type requests as one write per table of the named type (existing at the request)."""
     req = requests_of(db.tool_calls, "price_tables_by_type")
     req = req.withColumn("table_type_id", code_of(F.col("table_type"), S.TABLE_TYPES))
     req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull())
     tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
-    return req.join(tables, "table_type_id").select(
+    writes = req.join(tables, "table_type_id")
+    return _visible(writes, created_tables).select(
         "table_id", "event_id", F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
 
 

@@ -90,6 +90,22 @@ def _cancel_and_approve(db: Tables, cancels: DataFrame, approved: DataFrame) ->
     return tickets, reservations
 
 
+def _created_tables(before: Tables, after: Tables, ranges: DataFrame, batches: DataFrame) -> DataFrame:
+    """(id, created_ts, created_request_id) of tables added by range and batch requests of the run."""
+    ts = before.tool_calls.dropDuplicates(["request_id"]).select("request_id", "ts")
+    by_range = (ranges.filter(F.col("created_id").isNotNull() & (F.col("tables_created") > 0))
+                .select("request_id", F.explode(F.sequence(F.col("created_id"),
+                                                           F.col("created_id") + F.col("tables_created") - 1))
+                        .alias("id")))
+    fresh = after.dico_tables.join(before.dico_tables.select("id"), "id", "left_anti").select("id", "number")
+    by_batch = (batches.filter(F.col("last_number") >= F.col("first_number"))
+                .select("request_id", F.explode(F.sequence(F.col("first_number"), F.col("last_number")))
+                        .alias("number"))
+                .join(fresh, "number").select("request_id", "id"))
+    return (by_range.unionByName(by_batch).join(ts, "request_id")
+            .select("id", F.col("ts").alias("created_ts"), F.col("request_id").alias("created_request_id")))
+
+
 def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply every kind of admin request, each kind against the tables the earlier kinds left.
 
@@ -103,6 +119,7 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     """
     out = out or run_folder(spark, "apply_admin_commands")
     db = Tables(spark, folder)
+    db_snapshot = db
     outcomes = []
     o, ev = LD.create_events(db)
     outcomes.append(_outcomes(o, "create_event"))
@@ -113,17 +130,21 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
         F.col("request_id").alias("created_request_id")), out, "created_events")
     db = db.replace(**_checkpointed(spark, out, "1", {"venue_events": ev}))
     o, tables = LD.create_tables(db)
-    outcomes.append(_outcomes(o, "create_table_range"))
+    ranges = write_and_read(spark, o, out, "range_outcomes")
+    outcomes.append(_outcomes(ranges, "create_table_range"))
     db = db.replace(**_checkpointed(spark, out, "2", {"dico_tables": tables}))
     o, t = LD.create_table_batches(db, created)
+    batches = write_and_read(spark, o, out, "batch_outcomes")
+    o = batches
     outcomes.append(o.select("request_id", F.lit("create_table_batch").alias("tool"),
                              F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")))
     db = db.replace(**_checkpointed(spark, out, "3", {k: v for k, v in t.items() if k != "table_types"}))
     # Prices set per table and per type write the same (table, event) pairs;
     # the latest write of either kind wins.
-    by_number, o = LD.price_writes_by_number(db, created)
+    new_tables = _created_tables(db_snapshot, db, ranges, batches)
+    by_number, o = LD.price_writes_by_number(db, created, new_tables)
     outcomes.append(_outcomes(o, "set_table_price"))
-    writes = by_number.unionByName(LD.price_writes_by_type(db))
+    writes = by_number.unionByName(LD.price_writes_by_type(db, new_tables))
     prices = LD.merge_prices(db.table_prices, LD.last_price_writes(writes))
     db = db.replace(**_checkpointed(spark, out, "4", {"table_prices": prices}))
     o, tiers = LD.create_ticket_types(db, created)

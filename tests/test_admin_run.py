@@ -31,6 +31,12 @@ def test_admin_run_respects_request_time(spark, sf001, tmp_path):
          {"event_name": "Gala Marquesina", "ticket_name": "General", "quantity": 10, "price": 50.0}),
         (4, t0 + dt.timedelta(minutes=3), "cancel_event", {"event_name": "Gala Marquesina"}),
         (5, t0 + dt.timedelta(minutes=4), "set_event_state", {"event_name": "Gala Marquesina", "state": "published"}),
+        (6, t0 - dt.timedelta(minutes=5), "set_table_price",
+         {"event_name": "Gala Marquesina", "table_number": 99001, "price": 10.0}),
+        (7, t0 - dt.timedelta(minutes=4), "create_table_range",
+         {"first": 99001, "last": 99002, "table_type": "vip", "capacity": 4}),
+        (8, t0 + dt.timedelta(minutes=5), "set_table_price",
+         {"event_name": "Gala Marquesina", "table_number": 99001, "price": 20.0}),
     ]
     table = pa.table({
         "request_id": pa.array([r[0] for r in reqs], pa.int64()),
@@ -46,6 +52,8 @@ def test_admin_run_respects_request_time(spark, sf001, tmp_path):
               workflows.apply_admin_commands(spark, str(src), str(out)).collect()}
     assert result[1] == ("rejected", "unknown_event")
     assert result[3] == ("accepted", None)
+    # Request 6 came before the event and the table existed.
+    assert result[6][0] == "rejected" and result[8] == ("accepted", None)
     events = spark.read.parquet(str(out / "tables" / "venue_events.parquet"))
     gala = events.filter("name = 'Gala Marquesina'").collect()
     assert len(gala) == 1 and gala[0].event_state_id == 2
