@@ -19,7 +19,7 @@ from marquee.operators import lifecycle as L
 from marquee.operators.changes import audit_rows, restrict, stamp
 from marquee.session import run_folder
 from marquee.sources.tables import Tables
-from marquee.sources.writers import write_and_read, write_parquet
+from marquee.sources.writers import write_and_read, write_parquet, write_tables
 
 # The clock of the scheduled sweeps and door jobs.
 AS_OF = dt.datetime(2025, 1, 1)
@@ -30,10 +30,8 @@ STATE_COLUMN = {"venue_events": "event_state_id", "dico_tables": "table_state_id
 
 
 def persist(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> None:
-    """Write new versions of tables (keys starting with '_' are helpers, not tables)."""
-    for name, df in tables.items():
-        if not name.startswith("_"):
-            write_parquet(df, os.path.join(out, "tables"), name)
+    """Write new versions of tables under ``out/tables`` (keys starting with '_' are helpers)."""
+    write_tables(tables, os.path.join(out, "tables"))
 
 
 def _stamped(db: Tables, tables: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:

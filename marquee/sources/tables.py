@@ -83,3 +83,8 @@ def code_of(col, names: list[str]):
     """Map an exact name to its code (null when the name is not in the list)."""
     mapping = F.create_map(*[x for i, n in enumerate(names, start=1) for x in (F.lit(n), F.lit(i).cast("long"))])
     return F.try_element_at(mapping, col)
+
+
+def load_tables(spark: SparkSession, folder: str, check: bool = True) -> Tables:
+    """All domain tables of ``folder`` with their declared schemas, opened lazily."""
+    return Tables(spark, folder, check)

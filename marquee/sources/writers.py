@@ -25,3 +25,8 @@ def write_json_lines(df: DataFrame, folder: str, name: str, line_col: str) -> st
     path = os.path.join(folder, name)
     df.select(line_col).write.mode("errorifexists").text(path)
     return path
+
+
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table as ``folder/<name>.parquet``; names starting with '_' are skipped."""
+    return {name: write_parquet(df, folder, name) for name, df in tables.items() if not name.startswith("_")}
