@@ -116,18 +116,28 @@ def _repeated(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFram
 
 
 def check_foreign_keys(db: Tables) -> DataFrame:
-    """Non-null references to no parent row or to an unknown code."""
+    """Non-null references to no parent row or to an unknown code.
+
+    Code references of one table are checked in a single scan; each entity
+    reference is an anti join reading two columns of the child table
+    against the parent's id column.
+    """
     parts = []
+    code_rules: dict[str, list[tuple[str, Column]]] = {}
+    parents: dict[str, DataFrame] = {}
     for table, col, parent in FOREIGN_KEYS:
-        child = db[table].filter(F.col(col).isNotNull()).select("id", col)
         rule = "fk:" + col
         if isinstance(parent, int):
-            bad = child.filter(~F.col(col).between(1, parent))
-        else:
-            ids = db[parent].select(F.col("id").alias(col))
-            bad = child.join(ids, col, "left_anti")
+            code_rules.setdefault(table, []).append((rule, F.col(col).isNotNull() & ~F.col(col).between(1, parent)))
+            continue
+        if parent not in parents:
+            parents[parent] = db[parent].select(F.col("id").alias("_parent"))
+        child = db[table].filter(F.col(col).isNotNull()).select("id", col)
+        bad = child.join(parents[parent], child[col] == F.col("_parent"), "left_anti")
         parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                 F.col("id").alias("record_id")))
+    for table, rules in code_rules.items():
+        parts.append(_rules_of(table, db[table], rules))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
