@@ -16,6 +16,7 @@ from marquee.sources.writers import write_and_read, write_json_lines
 
 
 def register_pairing_codes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Issued admin pairing codes with their five-minute expiry; writes the code table."""
     out = out or run_folder(spark, "register_pairing_codes")
     result = write_and_read(spark, A.register_pairing_codes(Tables(spark, folder)), out, "code_requests")
     codes = result.filter(F.col("status") == "accepted").select(
@@ -25,10 +26,12 @@ def register_pairing_codes(spark: SparkSession, folder: str, out: str | None = N
 
 
 def verify_pairing_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each redeem attempt checked against the codes issued to the same sender."""
     return A.verify_pairing_codes(Tables(spark, folder))
 
 
 def promote_admins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Promote senders of valid codes to admin; writes users, remaining codes and the action log."""
     out = out or run_folder(spark, "promote_admins")
     result, tables = A.promote_admins(Tables(spark, folder))
     result = write_and_read(spark, result, out, "promotions")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +107,7 @@ def reserve_tables(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def process_table_reservations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole hold job: outcomes with hold, order and total; writes the grown tables and audit rows."""
     result = _reservations(spark, folder, out or run_folder(spark, "process_table_reservations"))
     return result.select("request_id", "status", "reason", "reservation_id", "order_id", "table_id",
                          "expires_at", F.col("price").alias("total"))

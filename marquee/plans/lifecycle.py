@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas as S
 from marquee.operators import lifecycle as L
 from marquee.operators.changes import audit_rows, restrict, stamp
 from marquee.session import run_folder
@@ -45,6 +44,7 @@ def _stamped(db: Tables, tables: dict[str, DataFrame], as_of: dt.datetime) -> di
 
 
 def finish_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scheduled sweep: ongoing events past their end become finished; writes events and freed tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "finish_events")
     fin = L.finish_events(db, AS_OF)
@@ -54,6 +54,7 @@ def finish_events(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def release_tables_on_event_end(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Tables freed because their event finished in the sweep; writes the tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "release_tables_on_event_end")
     fin = L.finish_events(db, AS_OF)
@@ -63,6 +64,7 @@ def release_tables_on_event_end(spark: SparkSession, folder: str, out: str | Non
 
 
 def release_expired_reservations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scheduled sweep: confirmed holds past their deadline complete; writes holds and tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "release_expired_reservations")
     exp = L.release_expired_reservations(db, AS_OF)
@@ -117,6 +119,7 @@ def stamp_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def set_event_states(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Admin state changes applied to every matching event; writes events and freed tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "set_event_states")
     res = L.set_event_states(db)
@@ -127,6 +130,7 @@ def set_event_states(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def cancel_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Event cancellations with their tickets and holds; writes the three tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "cancel_events")
     res = L.cancel_events(db)
@@ -135,6 +139,7 @@ def cancel_events(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def expire_tickets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Active tickets of the named events become expired; writes the tickets."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "expire_tickets")
     res = L.expire_tickets(db, AS_OF)
@@ -143,10 +148,12 @@ def expire_tickets(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each door scan judged against the stored tables only."""
     return L.validate_entries(Tables(spark, folder))
 
 
 def check_in(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Door scans in order: first valid scan uses the ticket and occupies the holder's table."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "check_in")
     res = L.check_in(db)
@@ -183,6 +190,7 @@ def process_check_ins(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def cancel_reservations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Owners' cancellations in order; writes holds and freed tables."""
     db = Tables(spark, folder)
     out = out or run_folder(spark, "cancel_reservations")
     res = L.cancel_reservations(db)

@@ -13,10 +13,12 @@ from marquee.sources.writers import write_and_read, write_parquet
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for new users, continuing after the highest, in request order."""
     return L.assign_ids(Tables(spark, folder))
 
 
 def upsert_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Registrations merged per chat id; writes the users table."""
     out = out or run_folder(spark, "upsert_users")
     outcome, users = L.upsert_users(Tables(spark, folder))
     outcome = write_and_read(spark, outcome, out, "registrations")
@@ -25,6 +27,7 @@ def upsert_users(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 
 def create_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Events from admin requests, with timestamp and range checks; writes the events table."""
     out = out or run_folder(spark, "create_events")
     outcome, events = L.create_events(Tables(spark, folder))
     outcome = write_and_read(spark, outcome, out, "outcomes")
@@ -33,6 +36,7 @@ def create_events(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def create_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Table ranges from admin requests; writes the grown tables table."""
     out = out or run_folder(spark, "create_tables")
     outcome, tables = L.create_tables(Tables(spark, folder))
     outcome = write_and_read(spark, outcome, out, "outcomes")
@@ -41,6 +45,7 @@ def create_tables(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def create_table_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Numbered table batches by type name, optionally priced; writes tables, prices and types."""
     out = out or run_folder(spark, "create_table_batches")
     outcome, tables = L.create_table_batches(Tables(spark, folder))
     outcome = write_and_read(spark, outcome, out, "outcomes")
@@ -49,6 +54,7 @@ def create_table_batches(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def upsert_table_prices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per (table, event) the latest accepted price; writes the merged price table."""
     out = out or run_folder(spark, "upsert_table_prices")
     pairs, outcomes, prices = L.upsert_table_prices(Tables(spark, folder))
     write_parquet(outcomes, out, "request_outcomes")
@@ -58,6 +64,7 @@ def upsert_table_prices(spark: SparkSession, folder: str, out: str | None = None
 
 
 def price_tables_by_type(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One price for every table of a type for an event; writes the merged price table."""
     out = out or run_folder(spark, "price_tables_by_type")
     pairs, prices = L.price_tables_by_type(Tables(spark, folder))
     pairs = write_and_read(spark, pairs, out, "priced_pairs")
@@ -66,6 +73,7 @@ def price_tables_by_type(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def create_ticket_types(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ticket tiers added to named events; writes the grown tier table."""
     out = out or run_folder(spark, "create_ticket_types")
     outcome, tiers = L.create_ticket_types(Tables(spark, folder))
     outcome = write_and_read(spark, outcome, out, "outcomes")

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas as S
 from marquee.operators import payments as P
 from marquee.operators.booking import max_id, number_in_order
 from marquee.operators.changes import audit_rows, insert_audit_rows, restrict
@@ -20,23 +19,28 @@ RECEIPT_ORDER = ["received_at", "hit_id"]
 
 
 def match_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each photo receipt with its sender's latest pending order."""
     return P.match_receipts(Tables(spark, folder))
 
 
 def receipt_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """One outbox row per matched receipt and admin."""
     db = Tables(spark, folder)
     return P.receipt_fanout(db, P.match_receipts(db))
 
 
 def duplicate_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Photo deliveries whose reference was stored or used earlier."""
     return P.duplicate_references(Tables(spark, folder))
 
 
 def approval_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """First admin thumbs-up per pending order."""
     return P.approval_reactions(Tables(spark, folder))
 
 
 def approval_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """One buyer notice per order approved by reaction."""
     db = Tables(spark, folder)
     return P.approval_notices(db, P.approval_reactions(db))
 

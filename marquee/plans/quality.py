@@ -17,18 +17,22 @@ AS_OF = dt.datetime(2025, 1, 1)
 
 
 def check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-level rule violations at the fixed clock."""
     return quality.check_rows(Tables(spark, folder), AS_OF)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking a primary or unique key."""
     return quality.check_unique(Tables(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with references to no parent row or code."""
     return quality.check_foreign_keys(Tables(spark, folder))
 
 
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables held by two or more live reservations."""
     return quality.double_bookings(Tables(spark, folder))
 
 

@@ -24,6 +24,7 @@ OUTCOME_COLUMNS = ["request_id", "tool", "status", "reason"]
 
 
 def agent_tool_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool and arguments chosen per chat message, next to the call that followed."""
     db = Tables(spark, folder)
     return choose(db.webhook_hits, db.tool_calls)
 

@@ -3,7 +3,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from marquee.functions.columns import normalized
 from marquee.operators import messages as M
 from marquee.plans import messages
 from tests import chat_model
