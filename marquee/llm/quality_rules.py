@@ -18,7 +18,7 @@ from marquee.llm.tables import read, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8  # words
-_STEPS = 25
+_STEPS = 10
 
 
 def _let(value: Column, body) -> Column:
@@ -62,6 +62,7 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
             F.size(F.filter(words, lambda w: w.rlike(r"^\p{Lu}[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$"))).cast("long").alias("n_capital_words"),
+            F.size(F.filter(words, lambda w: w.rlike(r"[\p{Punct}&&[^.]]{2}"))).cast("long").alias("n_marked_words"),
             _let(hashes, _repeated_words).cast("long").alias("n_repeat_words"))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -72,35 +73,40 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def votes() -> dict[str, Column]:
-    """The rules by name: 1 for good, -1 for bad, 0 where a rule abstains."""
+    """The rules by name: 1 for good, -1 for bad, 0 where a rule abstains.
+
+    A fault speaks against a text, but its absence says little, so the rules
+    that look for one fault never vote good.
+    """
     def vote(good: Column, bad: Column) -> Column:
         return F.when(bad, -1).when(good, 1).otherwise(0)
 
     words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
-    long_enough = F.col("n_words") >= 20
-    symbols, capitals = F.col("n_symbols") / chars, F.col("n_capital_words") / words
-    repeats, distinct, length = F.col("n_repeat_words") / words, F.col("n_distinct") / words, F.col("word_chars") / words
+    enough, never = F.col("n_words") >= 20, F.lit(False)
+    distinct, length = F.col("n_distinct") / words, F.col("word_chars") / words
     return {
-        "symbols": vote(symbols < 0.01, symbols > 0.05),
-        "capitals": vote(capitals < 0.1, capitals > 0.3),
-        "repeats": vote(repeats < 0.05, repeats > 0.2),
-        "duplicate_lines": vote(F.lit(False), F.col("n_dup_lines") > 2),
-        "variety": vote(long_enough & (distinct > 0.35), long_enough & (F.col("n_words") < 400) & (distinct < 0.3)),
-        "word_length": vote(length.between(3, 8), ~length.between(2, 12)),
+        "symbols": vote(never, F.col("n_symbols") / chars > 0.05),
+        "marks": vote(never, F.col("n_marked_words") / words > 0.1),
+        "capitals": vote(never, F.col("n_capital_words") / words > 0.3),
+        "repeats": vote(never, F.col("n_repeat_words") / words > 0.3),
+        "duplicate_lines": vote(never, F.col("n_dup_lines") > 2),
+        "variety": vote(enough & (distinct > 0.35), enough & (F.col("n_words") < 400) & (distinct < 0.25)),
+        "word_length": vote(length.between(3, 10), ~length.between(2, 15)),
     }
 
 
 def fit(voted: DataFrame, rules: list[str], prior: float = 0.8) -> list[float]:
     """What each vote says, as log odds that a document is good, by expectation-maximisation.
 
-    The first number is for every document; then follow three for each rule,
-    for its votes bad, none and good.  Only the distinct patterns of votes are
+    The first number is for every document and comes from ``prior``, the share
+    of good ones, which rules that only look for faults cannot tell; then follow
+    three for each rule, for its votes bad, none and good.  Only the distinct patterns of votes are
     kept, at most three to the power of the number of rules, so a step costs the
     same for any number of documents.  Rules are taken to be right more often
     than not at the start.
     """
     patterns = stored(voted.groupBy(*rules).agg(F.count("*").alias("n")))
-    odds = [math.log(prior / (1 - prior)), *([-2.0, 0.0, 2.0] * len(rules))]
+    odds = [math.log(prior / (1 - prior)), *([-4.0, 0.0, 0.5] * len(rules))]
     for _ in range(_STEPS):
         weighed = patterns.withColumn("good", F.col("n") * posterior(odds, rules))
         votes = [(rule, vote) for rule in rules for vote in (-1, 1)]
@@ -108,8 +114,7 @@ def fit(voted: DataFrame, rules: list[str], prior: float = 0.8) -> list[float]:
         total, good, *counts = (x or 0 for x in row)
         if not total:
             break
-        share = min(max(good / total, 0.01), 0.99)
-        odds = [math.log(share / (1 - share))]
+        odds = odds[:1]
         for k in range(0, len(counts), 4):
             bad_vote, good_vote = (math.log((g + 0.5) / (good + 1.5) / ((n - g + 0.5) / (total - good + 1.5)))
                                    for n, g in (counts[k: k + 2], counts[k + 2: k + 4]))
