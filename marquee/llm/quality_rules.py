@@ -89,7 +89,7 @@ def votes() -> dict[str, Column]:
         "marks": vote(never, F.col("n_marked_words") / words > 0.1),
         "capitals": vote(never, F.col("n_capital_words") / words > 0.3),
         "repeats": vote(never, F.col("n_repeat_words") / words > 0.3),
-        "duplicate_lines": vote(never, F.col("n_dup_lines") > 2),
+        "duplicate_lines": vote(never, (F.col("n_dup_lines") > 2) & (F.col("n_repeat_words") / words > 0.1)),
         "variety": vote(enough & (distinct > 0.35), enough & (F.col("n_words") < 400) & (distinct < 0.25)),
         "word_length": vote(length.between(3, 10), ~length.between(2, 15)),
     }
