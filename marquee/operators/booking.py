@@ -152,7 +152,7 @@ def allocate_tickets(db: Tables) -> Sale:
     reason = F.coalesce(F.col("early"), F.when(~F.coalesce("accepted", F.lit(False)), F.lit("sold_out")))
     outcome = out.select(
         "request_id", F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-        reason.alias("reason"), "type_ticket_id", F.col("quantity").cast("int").alias("quantity"),
+        reason.alias("reason"), "type_ticket_id", F.col("quantity").try_cast("int").alias("quantity"),
         "remaining_after")
     accepted = (out.filter(F.col("early").isNull() & F.col("accepted"))
                 .select("request_id", "ts", "user_id", "type_ticket_id", "quantity", "price"))

@@ -292,7 +292,7 @@ def check_in(db: Tables) -> Outcome:
     tk_changes = accepted.select(F.col("ticket_id").alias("id"), F.lit(S.TK_USED).cast("long").alias("ticket_state_id"))
     tbl_changes = (accepted.filter(F.col("occupied_table_id").isNotNull())
                    .groupBy(F.col("occupied_table_id").alias("id"))
-                   .agg(F.max_by("request_id", F.struct(*ORDER)).alias("request_id"))
+                   .agg(F.min_by("request_id", F.struct(*ORDER)).alias("request_id"))
                    .withColumn("table_state_id", F.lit(S.TBL_OCCUPIED).cast("long")))
     return Outcome(result, {
         "tickets": apply_changes(db.tickets, tk_changes, ["ticket_state_id"]),

@@ -139,7 +139,7 @@ def create_tables(db: Tables) -> tuple[DataFrame, DataFrame]:
     new_rows = acc.select(F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("i"), "created_id", "first",
                           "type_id", "capacity").select(
         (F.col("created_id") + F.col("i")).alias("id"), (F.col("first") + F.col("i")).cast("int").alias("number"),
-        F.col("type_id").alias("table_type_id"), F.col("capacity").cast("int").alias("capacity"),
+        F.col("type_id").alias("table_type_id"), F.col("capacity").try_cast("int").alias("capacity"),
         F.lit(S.TBL_AVAILABLE).cast("long").alias("table_state_id"))
     return outcome, db.dico_tables.unionByName(new_rows)
 
@@ -197,7 +197,7 @@ def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[
         F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
     rows = materialize(rows.withColumn("id", F.col("first_table_id") + F.col("i")))
     tables = rows.select("id", (F.col("first_number") + F.col("i")).cast("int").alias("number"), "table_type_id",
-                         F.col("capacity").cast("int").alias("capacity"),
+                         F.col("capacity").try_cast("int").alias("capacity"),
                          F.lit(S.TBL_AVAILABLE).cast("long").alias("table_state_id"))
     # New tables have no stored prices, so every priced table is a new pair.
     priced_rows = rows.filter("_p").select(F.col("id").alias("table_id"), F.col("priced_event_id").alias("event_id"),
@@ -313,10 +313,10 @@ def create_ticket_types(db: Tables, created: DataFrame | None = None) -> tuple[D
     outcome = out.select("request_id", _status(F.col("reason")).alias("status"), "reason", "created_id",
                          F.when(ok, F.col("event_id")).alias("event_id"),
                          F.when(ok, F.col("ticket_name")).alias("name"),
-                         F.when(ok, F.col("quantity").cast("int")).alias("available_quantity"),
+                         F.when(ok, F.col("quantity").try_cast("int")).alias("available_quantity"),
                          F.when(ok, F.col("price").cast(S.MONEY)).alias("price"))
     new_rows = acc.select(F.col("created_id").alias("id"), F.col("ticket_name").alias("name"), "event_id",
-                          F.col("quantity").cast("int").alias("available_quantity"),
+                          F.col("quantity").try_cast("int").alias("available_quantity"),
                           F.lit(None).cast("int").alias("max_override"), F.col("price").cast(S.MONEY).alias("price"))
     return outcome, db.type_tickets.unionByName(new_rows)
 

@@ -32,7 +32,7 @@ def _purchases(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, d
     acc = write_and_read(spark, acc, out, "accepted_purchases")
     orders = acc.select(
         F.col("order_id").alias("id"), "user_id", F.col("ts").alias("ordered_at"),
-        (F.col("price") * F.col("quantity").cast("decimal(10,0)")).cast(S.MONEY).alias("total"),
+        (F.col("price") * F.col("quantity").cast("decimal(10,0)")).try_cast(S.MONEY).alias("total"),
         F.lit("pending").alias("status"), F.lit(None).cast("long").alias("admin_msg_id"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     tickets = acc.select("user_id", "type_ticket_id", "ts", "price", "order_id", F.explode(F.sequence(
@@ -114,17 +114,33 @@ def process_table_reservations(spark: SparkSession, folder: str, out: str | None
 
 
 def create_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Pending orders for the accepted purchases and holds, numbered together in request order."""
+    """Pending orders for the accepted purchases and holds, numbered together in request order.
+
+    Writes the orders and order lines with the new ones added, a line for each ticket or table.
+    """
     db = Tables(spark, folder)
     out = out or run_folder(spark, "create_orders")
     tickets = B.allocate_tickets(db).accepted.select(
-        "request_id", "ts", "user_id",
+        "request_id", "ts", "user_id", "type_ticket_id", F.lit(None).cast("long").alias("table_id"), "price",
         (F.col("price") * F.col("quantity").cast("decimal(10,0)")).cast(MONEY_TOTAL).alias("total"),
         F.col("quantity").cast("long").alias("lines"))
     holds = B.reserve_tables(db).accepted.select(
-        "request_id", "ts", "user_id", F.col("price").cast(MONEY_TOTAL).alias("total"),
+        "request_id", "ts", "user_id", F.lit(None).cast("long").alias("type_ticket_id"), "table_id", "price", F.col("price").cast(MONEY_TOTAL).alias("total"),
         F.lit(1).cast("long").alias("lines"))
     both = tickets.unionByName(holds).filter(F.col("total") >= 0)
     numbered = B.number_in_order(both, B.max_id(db.venue_orders), "order_id")
+    numbered = B.number_in_order(numbered, B.max_id(db.order_details), "first_line", F.col("lines"))
+    numbered = write_and_read(spark, numbered, out, "numbered_requests")
+    orders = numbered.select(
+        F.col("order_id").alias("id"), "user_id", F.col("ts").alias("ordered_at"), F.col("total").try_cast(S.MONEY).alias("total"),
+        F.lit("pending").alias("status"), F.lit(None).cast("long").alias("admin_msg_id"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    lines = numbered.select(
+        F.explode(F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)).alias("id"), "order_id",
+        F.lit(None).cast("long").alias("ticket_id"), F.lit(None).cast("long").alias("reservation_id"),
+        F.lit(1).alias("quantity"), F.col("price").cast(S.MONEY).alias("unit_price"), F.lit(0).cast(S.MONEY).alias("discount"),
+        "type_ticket_id", "table_id")
+    persist(spark, out, {"venue_orders": db.venue_orders.unionByName(orders),
+                         "order_details": db.order_details.unionByName(lines)})
     result = numbered.select("order_id", "request_id", "user_id", F.col("ts").alias("ordered_at"), "total", "lines")
     return write_and_read(spark, result, out, "orders")

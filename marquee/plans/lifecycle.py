@@ -101,19 +101,24 @@ def run_scheduled_sweep(spark: SparkSession, folder: str, out: str | None = None
     return changes
 
 
-def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit rows the sweep produces (only reservations among audited tables change)."""
+def audit_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Audit rows the sweep produces, added to the audit log (of its audited tables only reservations change)."""
     db = Tables(spark, folder)
+    out = out or run_folder(spark, "audit_changes")
     tables, changes = _sweep(db)
     res_ids = changes.filter(F.col("table_name") == "reservations").select(F.col("record_id").alias("id"))
-    return audit_rows(restrict(db.reservations, res_ids), restrict(tables["reservations"], res_ids),
+    rows = audit_rows(restrict(db.reservations, res_ids), restrict(tables["reservations"], res_ids),
                       "reservations", AS_OF)
+    return write_and_read(spark, rows, out, "audit_logs")
 
 
-def stamp_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Stamped rows of the sweep: changed events and reservations get updated_at = as_of."""
+def stamp_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Changed events and reservations of the sweep get updated_at = as_of; writes the stamped tables."""
     db = Tables(spark, folder)
-    _, changes = _sweep(db)
+    out = out or run_folder(spark, "stamp_updates")
+    tables, changes = _sweep(db)
+    changes = write_and_read(spark, changes, out, "state_changes")
+    persist(spark, out, {name: df for name, df in tables.items() if name in STAMPED})
     return (changes.filter(F.col("table_name").isin(sorted(STAMPED)))
             .select("table_name", "record_id", F.lit(AS_OF).cast("timestamp_ntz").alias("updated_at")))
 

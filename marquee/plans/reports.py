@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import lookup, reports
 from marquee.sources.tables import Tables
+from marquee.sources.updates import is_json_text
 
 
 def ticket_capacity(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,8 @@ def resolve_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct event name typed in a request, resolved as the booking tools do."""
     db = Tables(spark, folder)
     texts = (db.tool_calls
-             .select(F.from_json("args", "event_name string")["event_name"].alias("search_text"))
+             .select(F.when(is_json_text(F.col("args"), "event_name"), F.from_json("args", "event_name string")["event_name"])
+                     .alias("search_text"))
              .filter(F.col("search_text").isNotNull()).distinct())
     resolved = lookup.resolve_texts(texts, db.venue_events)
     ev = db.venue_events.select(F.col("id").alias("event_id"), "name", "description",

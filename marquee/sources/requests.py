@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources.updates import is_json_text
+
 # Argument schema of each tool, as the agents send them.
 TOOL_ARGS = {
     "register_user": "username string, email string, phone_number string",
@@ -47,5 +49,8 @@ def requests_of(tool_calls: DataFrame, tool: str) -> DataFrame:
     rows = (tool_calls.filter(F.col("tool") == tool)
             .dropDuplicates(["request_id"])
             .withColumn("a", F.from_json("args", schema)))
-    return rows.select(*REQUEST_COLUMNS, "args", "a.*")
+    fields = [field.split() for field in schema.split(", ")]
+    return rows.select(*REQUEST_COLUMNS, "args", *(
+        (F.when(is_json_text(F.col("args"), name), F.col("a")[name]) if kind == "string" else F.col("a")[name]).alias(name)
+        for name, kind in fields))
 

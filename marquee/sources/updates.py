@@ -38,9 +38,25 @@ def epoch_to_ntz(col: Column) -> Column:
     return F.timestamp_seconds(col).cast("timestamp_ntz")
 
 
+def is_json_text(document: Column, field: str) -> Column:
+    """Whether a field of a JSON document is a string, not a number or an object written like one."""
+    value = F.try_variant_get(F.try_parse_json(document), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def with_update(hits: DataFrame) -> DataFrame:
-    """Adds ``u``, the parsed body (null fields where it does not parse)."""
-    return hits.withColumn("u", F.from_json("body", UPDATE_SCHEMA))
+    """Adds ``u``, the parsed body; null where the whole body is not one JSON document.
+
+    The typed reader alone would stop after the first object and turn numbers
+    into text.
+    """
+    # As the only element of an array, a document with anything after it does not parse.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    u = F.when(single, F.from_json("body", UPDATE_SCHEMA))
+    return (hits.withColumn("u", u)
+            .withColumn("u", F.when(F.col("u.message.text").isNull() | is_json_text(F.col("body"), "message.text"), F.col("u"))
+                        .otherwise(F.col("u").withField("message.text", F.lit(None).cast("string")))))
 
 
 def parse_updates(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,7 +67,7 @@ def parse_updates(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     photo = msg["photo"]
     customer = F.col("channel") == "customer"
     admin = F.col("channel") == "admin"
-    valid = u["update_id"].isNotNull()
+    valid = F.coalesce(u["update_id"].isNotNull(), F.lit(False))
     kind = (F.when(~valid, "invalid")
             .when(text.startswith("/"), "command")
             .when(text.isNotNull(), "text")
