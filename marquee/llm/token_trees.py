@@ -156,11 +156,12 @@ def apply_edits(docs: DataFrame, ranks: str) -> DataFrame:
                 text, encoded = text or "", 0
                 tree = TokenTree(np.array([(n["chars"], n["tokens"]) for n in stored], np.int64))
                 for change in changes if changes is not None else ():
-                    if change is not None:
-                        text, tree, n = edit_text(text, tree, change["start"] or 0, change["length"] or 0, change["replacement"] or "", encoding)
-                        encoded += n
+                    text, tree, n = edit_text(text, tree, change["start"], change["length"], change["replacement"], encoding)
+                    encoded += n
                 rows.append((text, _stored_tree(tree), encoded))
             yield pd.DataFrame(rows, columns=["text", "tree", "encoded_chars"])
 
     kept = [c for c in docs.columns if c not in ("text", "tree", "edits")]
-    return docs.withColumn("_edited", edit("text", "tree", "edits")).select(*kept, "_edited.*")
+    edits = F.transform(F.array_compact("edits"), lambda e: F.struct(*(
+        F.coalesce(e[name], F.lit(nothing)).alias(name) for name, nothing in (("start", 0), ("length", 0), ("replacement", "")))))
+    return docs.withColumn("_edited", edit("text", "tree", edits)).select(*kept, "_edited.*")
