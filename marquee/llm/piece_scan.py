@@ -226,7 +226,8 @@ def encode(text: Column, model: str) -> Column:
     def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = Pieces(model)
         for texts in parts:
-            yield pd.Series([pieces.encode(t) if t else [] for t in texts], dtype=object)
+            # As arrays: a list takes eight times the memory.
+            yield pd.Series([np.array(pieces.encode(t) if t else [], np.int32) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -237,7 +238,7 @@ def decode(ids: Column, model: str) -> Column:
     def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = Pieces(model)
         for lists in parts:
-            yield pd.Series([None if x is None else pieces.decode(list(x)) for x in lists], dtype=object)
+            yield pd.Series([None if x is None else pieces.decode(x) for x in lists], dtype=object)
 
     return text(ids)
 
