@@ -18,11 +18,12 @@ MONEY_TOTAL = "decimal(20,2)"
 
 def allocate_tickets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ticket sales per request; writes the grown orders, tickets and lines."""
-    result, _ = _purchases(spark, folder, out or run_folder(spark, "allocate_tickets"))
+    result, _ = purchases(spark, folder, out or run_folder(spark, "allocate_tickets"))
     return result.select("request_id", "status", "reason", "type_ticket_id", "quantity", "remaining_after")
 
 
-def _purchases(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, dict]:
+def purchases(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, dict]:
+    """Outcome of each purchase request, and what was sold; writes the grown tables."""
     db = Tables(spark, folder)
     sale = B.allocate_tickets(db)
     outcome = write_and_read(spark, sale.outcome, out, "sale_outcomes")
@@ -60,9 +61,9 @@ def _purchases(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, d
     return result, {"orders": orders, "acc": acc}
 
 
-def process_ticket_purchases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def process_ticketpurchases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole purchase job: outcomes, grown orders, tickets and lines, INSERT audit rows."""
-    result, _ = _purchases(spark, folder, out or run_folder(spark, "process_ticket_purchases"))
+    result, _ = purchases(spark, folder, out or run_folder(spark, "process_ticket_purchases"))
     return result.select("request_id", "status", "reason", "order_id", "tickets", "total")
 
 

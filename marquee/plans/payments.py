@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from marquee.operators.booking import max_id, number_in_order
 from marquee.operators.changes import audit_rows, insert_audit_rows, restrict
 from marquee.plans.lifecycle import AS_OF, persist
 from marquee.session import run_folder
-from marquee.sources.tables import Tables
+from marquee.sources.tables import Tables, table_path
 from marquee.sources.writers import write_and_read, write_parquet
+from marquee.streaming.runner import is_stored
 
 RECEIPT_ORDER = ["received_at", "hit_id"]
 
@@ -61,7 +63,7 @@ def new_payments(db: Tables, matched: DataFrame, reject_duplicates: bool = False
     return m
 
 
-def _payment_rows(numbered: DataFrame) -> DataFrame:
+def payment_rows(numbered: DataFrame) -> DataFrame:
     return numbered.select(
         F.col("payment_id").alias("id"), F.lit(1).cast("long").alias("payment_method_id"),
         F.col("order_total").alias("amount"), "order_id", F.col("sent_at").alias("created_at"),
@@ -76,7 +78,7 @@ def record_payments(spark: SparkSession, folder: str, out: str | None = None,
     out = out or run_folder(spark, "record_payments")
     numbered = write_and_read(spark, new_payments(db, P.match_receipts(db), reject_duplicates), out,
                               "matched_receipts")
-    persist(spark, out, {"payments": db.payments.unionByName(_payment_rows(numbered))})
+    persist(spark, out, {"payments": db.payments.unionByName(payment_rows(numbered))})
     return numbered.select("payment_id", "hit_id", "order_id", F.col("order_total").alias("amount"),
                            F.col("file_id").alias("reference_number"))
 
@@ -87,7 +89,7 @@ def process_payment_receipts(spark: SparkSession, folder: str, out: str | None =
     out = out or run_folder(spark, "process_payment_receipts")
     matched = write_and_read(spark, P.match_receipts(db), out, "matched_receipts")
     numbered = write_and_read(spark, new_payments(db, matched), out, "new_payments")
-    pays = _payment_rows(numbered)
+    pays = payment_rows(numbered)
     persist(spark, out, {"payments": db.payments.unionByName(pays)})
     copies = write_and_read(spark, P.receipt_fanout(db, matched), out, "admin_copies_outbox")
     write_parquet(tracking_rows(db), os.path.join(out, "tables"), "admin_payment_msgs")
@@ -125,19 +127,39 @@ def approve_orders(spark: SparkSession, folder: str, out: str | None = None) ->
     return counts
 
 
+def _rows_of_orders(db: Tables, orders: DataFrame) -> dict[str, DataFrame]:
+    """Ids, per table, of the rows that belong to ``orders``; an approval changes no others."""
+    lines = db.order_details.join(orders.select("order_id"), "order_id", "left_semi")
+    return {
+        "venue_orders": orders.select(F.col("order_id").alias("id")),
+        "tickets": lines.select(F.col("ticket_id").alias("id")),
+        "reservations": lines.select(F.col("reservation_id").alias("id")),
+        "payments": db.payments.join(orders.select("order_id"), "order_id", "left_semi").select("id"),
+    }
+
+
 def process_payment_approvals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Whole approval job: effects, buyer notices (outbox), UPDATE audit rows."""
-    db = Tables(spark, folder)
+    """Whole approval job: effects, buyer notices (outbox), UPDATE audit rows of all changed tables.
+
+    A run over the tables that an earlier one wrote finds no order of it
+    pending.  Run again with the ``out`` of a finished run, the job returns
+    that run's result and neither approves nor notifies anyone a second time.
+    """
     out = out or run_folder(spark, "process_payment_approvals")
+    finished = table_path(out, "approved_orders")
+    if is_stored(spark, finished):
+        return spark.read.parquet(finished)
+    db = Tables(spark, folder)
     approved = write_and_read(spark, P.approval_reactions(db), out, "approvals")
     counts, tables = P.approve_orders(db, approved)
     counts = write_and_read(spark, counts, out, "approval_counts")
     persist(spark, out, {**tables, "admin_payment_msgs": _remaining_tracking(db, approved)})
     notices = write_and_read(spark, P.approval_notices(db, approved), out, "buyer_notices_outbox")
-    ids = approved.select(F.col("order_id").alias("id"))
-    audit = audit_rows(restrict(db.venue_orders, ids), restrict(tables["venue_orders"], ids), "venue_orders", AS_OF)
-    write_parquet(audit, out, "audit_logs")
-    return (approved.join(counts, "order_id")
-            .join(notices.select("order_id", F.lit(True).alias("_n")), "order_id", "left")
-            .select("order_id", "admin_telegram_id", "tickets_activated", "reservations_confirmed",
-                    "payments_verified", F.coalesce("_n", F.lit(False)).alias("notified")))
+    audit = [audit_rows(restrict(db[name], ids), restrict(tables[name], ids), name, AS_OF)
+             for name, ids in _rows_of_orders(db, approved).items()]
+    write_parquet(reduce(DataFrame.unionByName, audit), out, "audit_logs")
+    result = (approved.join(counts, "order_id")
+              .join(notices.select("order_id", F.lit(True).alias("_n")), "order_id", "left")
+              .select("order_id", "admin_telegram_id", "tickets_activated", "reservations_confirmed",
+                      "payments_verified", F.coalesce("_n", F.lit(False)).alias("notified")))
+    return write_and_read(spark, result, out, "approved_orders")

@@ -12,13 +12,17 @@ from marquee.operators import lifecycle as L
 from marquee.operators import loads as LD
 from marquee.operators import payments as P
 from marquee.operators.changes import apply_changes
+from marquee.operators.sizing import materialize
 from marquee.operators.tool_choice import agent_tool_selection as choose
+from marquee.plans.booking import purchases
 from marquee.plans.lifecycle import persist
+from marquee.plans.payments import RECEIPT_ORDER, new_payments, payment_rows
 from marquee.session import run_folder
 from marquee.sources.requests import requests_of
-from marquee.sources.tables import Tables
-from marquee.sources.writers import write_and_read
-from marquee.streaming.runner import run_until_caught_up, stream_table
+from marquee.sources.tables import Tables, table_path
+from marquee.sources.updates import reactions
+from marquee.sources.writers import write_and_read, write_tables
+from marquee.streaming.runner import batch_folder, is_stored, read_batches, run_until_caught_up, stream_table
 
 OUTCOME_COLUMNS = ["request_id", "tool", "status", "reason"]
 
@@ -181,107 +185,111 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     return write_and_read(spark, result, out, "outcomes")
 
 
+PAYMENT_LOG = ("event string, hit_id long, update_id long, order_id long, payment_id long, order_total decimal(10,2), "
+               "sent_at timestamp_ntz, file_id string")
+
+
+def _with_payments(db: Tables, log: DataFrame) -> Tables:
+    return db.replace(payments=db.payments.unionByName(payment_rows(log.filter(F.col("event") == "payment"))))
+
+
 def stream_payments(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """Receipts and reactions as a stream into payments and approvals.
 
-    Each micro-batch reads the latest table versions, records payments for
-    its receipts, approves orders its reactions approve (only pending
-    orders, so each order is approved once even across restarts) and writes
-    new versions under ``versions/batch_id=N``.  A retried batch rewrites
-    its own version folder.  Returns the log of payments and approvals.
+    A micro-batch writes only its own receipts and approvals to ``log``.  The
+    log of the batches before it says which receipts are known, so a photo
+    delivered again pays nothing, and which orders are approved, so each is
+    approved once, across restarts too.  When all files are read, the changed
+    tables are written once, under ``tables/batch_id=N``.  Returns the log.
     """
     out = out or run_folder(spark, "stream_payments")
-    source = source or folder
-    versions = os.path.join(out, "versions")
-    names = ["venue_orders", "tickets", "reservations", "payments"]
-
-    def latest(batch_id: int) -> Tables:
-        db = Tables(spark, folder)
-        done = sorted(int(d.split("=")[1]) for d in os.listdir(versions)
-                      if d.startswith("batch_id=") and int(d.split("=")[1]) < batch_id
-                      and os.path.exists(os.path.join(versions, d, "_DONE"))) if os.path.isdir(versions) else []
-        if not done:
-            return db
-        path = os.path.join(versions, f"batch_id={done[-1]}")
-        return db.replace(**{n: spark.read.parquet(os.path.join(path, f"{n}.parquet")) for n in names})
+    db = Tables(spark, folder)
+
+    def log() -> DataFrame:
+        return read_batches(spark, out, "log", PAYMENT_LOG)
 
     def step(hits: DataFrame, batch_id: int) -> None:
-        hits = hits.persist()
-        db = latest(batch_id)
-        matched = P.match_receipts(db, hits)
-        received = hits.select("hit_id", "received_at")
-        numbered = B.number_in_order(matched.filter(F.col("order_id").isNotNull()).join(received, "hit_id"),
-                                     B.max_id(db.payments), "payment_id", order=["received_at", "hit_id"],
-                                     time_col="received_at")
-        pays = numbered.select(F.col("payment_id").alias("id"), F.lit(1).cast("long").alias("payment_method_id"),
-                               F.col("order_total").alias("amount"), "order_id", F.col("sent_at").alias("created_at"),
-                               F.lit("pending").alias("status"), F.col("file_id").alias("voucher_url"),
-                               F.col("file_id").alias("reference_number"))
-        db = db.replace(payments=db.payments.unionByName(pays))
-        approved = P.approval_reactions(db.replace(webhook_hits=hits))
-        _, tables = P.approve_orders(db, approved)
-        path = os.path.join(versions, f"batch_id={batch_id}")
-        for n in names:
-            tables.get(n, db[n]).write.mode("overwrite").parquet(os.path.join(path, f"{n}.parquet"))
-        log = (numbered.select(F.lit("payment").alias("event"), "hit_id", "order_id", "payment_id")
-               .unionByName(approved.select(F.lit("approval").alias("event"), "hit_id", "order_id",
-                                            F.lit(None).cast("long").alias("payment_id"))))
-        log.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(path, "log"))
-        with open(os.path.join(path, "_DONE"), "w") as fh:
-            fh.write("ok\n")
-        hits.unpersist()
-
-    hits = stream_table(spark, source, "webhook_hits", max_files)
+        known = log().filter(F.col("batch_id") < batch_id)
+        decided = known.filter(F.col("event") == "approval").select(F.col("order_id").alias("id"))
+        now = _with_payments(db, known).replace(
+            webhook_hits=hits, venue_orders=db.venue_orders.join(decided, "id", "left_anti"))
+        receipts = materialize(P.match_receipts(now).join(
+            known.filter(F.col("event") != "approval").select("update_id"), "update_id", "left_anti"))
+        paid = new_payments(now, receipts).withColumn("event", F.lit("payment"))
+        unpaid = receipts.filter(F.col("order_id").isNull()).withColumn("event", F.lit("receipt_without_order"))
+        approved = P.approval_reactions(now).select("hit_id", "update_id", "order_id", F.lit("approval").alias("event"))
+        rows = unpaid.unionByName(paid, allowMissingColumns=True).unionByName(approved, allowMissingColumns=True)
+        columns = [field.split()[0] for field in PAYMENT_LOG.split(", ")]
+        rows.select(*columns).write.mode("overwrite").parquet(batch_folder(out, "log", batch_id))
+
+    hits = stream_table(spark, source or folder, "webhook_hits", max_files)
     run_until_caught_up(hits.writeStream.foreachBatch(step), os.path.join(out, "_checkpoint"))
-    logs = [os.path.join(versions, d, "log") for d in os.listdir(versions)] if os.path.isdir(versions) else []
-    return spark.read.parquet(*logs).select("batch_id", "event", "hit_id", "order_id", "payment_id")
+    last = log().agg(F.max("batch_id")).first()[0]
+    if last is not None and not is_stored(spark, os.path.join(batch_folder(out, "tables", last), "payments.parquet")):
+        _, tables = P.approve_orders(_with_payments(db, log()), log().filter(F.col("event") == "approval"))
+        write_tables(tables, batch_folder(out, "tables", last))
+    return log().select("batch_id", "event", "hit_id", "order_id", "payment_id")
+
+
+def _message_ids(db: Tables, sold: DataFrame, paid: DataFrame) -> DataFrame:
+    """Sold orders with the id of the receipt copy that admins get.
+
+    The ids follow all that orders or reactions mention, so no older reaction
+    is taken for one to these copies.
+    """
+    seen = (db.venue_orders.select("admin_msg_id")
+            .union(reactions(db.webhook_hits).select("message_id")).agg(F.max("admin_msg_id")).first()[0])
+    firsts = (paid.join(sold.select("order_id"), "order_id", "left_semi")
+              .groupBy("order_id").agg(F.min(F.struct("received_at", "hit_id")).alias("first")).select("order_id", "first.*"))
+    return B.number_in_order(firsts, seen or 0, "admin_msg_id", order=RECEIPT_ORDER, time_col="received_at").select(
+        F.col("order_id").alias("id"), "admin_msg_id")
 
 
 def sale_to_check_in(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A sale end to end over one snapshot: purchases, receipts, payments, approvals, door.
 
     Every stage reads the tables the previous stage wrote.  Returns one row
-    per stage with the rows it produced and changed.
+    per stage with the rows it got, those it accepted, and how many of these
+    belong to orders sold in this run.  Reactions stored before this run
+    answer older orders, so new orders are approved by request only.
     """
     out = out or run_folder(spark, "sale_to_check_in")
     db = Tables(spark, folder)
     stages = []
-    sale = B.allocate_tickets(db)
-    acc = B.number_in_order(sale.accepted, B.max_id(db.venue_orders), "order_id")
-    acc = B.number_in_order(acc, B.max_id(db.tickets), "first_ticket_id", F.col("quantity"))
-    acc = write_and_read(spark, acc, out, "sold")
-    orders = acc.select(F.col("order_id").alias("id"), "user_id", F.col("ts").alias("ordered_at"),
-                        (F.col("price") * F.col("quantity").cast("decimal(10,0)")).cast("decimal(10,2)").alias("total"),
-                        F.lit("pending").alias("status"), F.lit(None).cast("long").alias("admin_msg_id"),
-                        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    tickets = acc.select(F.explode(F.sequence("first_ticket_id", F.col("first_ticket_id") + F.col("quantity") - 1))
-                         .alias("id"), "user_id", "type_ticket_id", F.lit(5).cast("long").alias("ticket_state_id"),
-                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    db = db.replace(**_checkpointed(spark, out, "1", {"venue_orders": db.venue_orders.unionByName(orders),
-                                                      "tickets": db.tickets.unionByName(tickets)}))
-    stages.append(("purchase", sale.outcome.count(), acc.count()))
+
+    def report(stage: str, rows_in: int, done: DataFrame) -> None:
+        stages.append((stage, rows_in, done.count(), done.join(sold, "order_id", "left_semi").count()))
+
+    purchase_folder = os.path.join(out, "purchase")
+    outcome, sale = purchases(spark, folder, purchase_folder)
+    sold = sale["acc"].select("order_id")
+    db = db.replace(**{n: spark.read.parquet(table_path(os.path.join(purchase_folder, "tables"), n))
+                       for n in ["venue_orders", "tickets", "order_details"]})
+    report("purchase", outcome.count(), sold)
     matched = write_and_read(spark, P.match_receipts(db), out, "receipts")
-    numbered = B.number_in_order(matched.filter(F.col("order_id").isNotNull()).join(
-        db.webhook_hits.select("hit_id", "received_at"), "hit_id"), B.max_id(db.payments), "payment_id",
-        order=["received_at", "hit_id"], time_col="received_at")
-    pays = numbered.select(F.col("payment_id").alias("id"), F.lit(1).cast("long").alias("payment_method_id"),
-                           F.col("order_total").alias("amount"), "order_id", F.col("sent_at").alias("created_at"),
-                           F.lit("pending").alias("status"), F.col("file_id").alias("voucher_url"),
-                           F.col("file_id").alias("reference_number"))
-    db = db.replace(**_checkpointed(spark, out, "2", {"payments": db.payments.unionByName(pays)}))
-    stages.append(("receipt_payment", matched.count(), db.payments.count()))
+    paid = write_and_read(spark, new_payments(db, matched), out, "new_payments")
+    orders = apply_changes(db.venue_orders, _message_ids(db, sold, paid), ["admin_msg_id"])
+    db = db.replace(**_checkpointed(spark, out, "receipts", {
+        "payments": db.payments.unionByName(payment_rows(paid)), "venue_orders": orders}))
+    report("receipt_payment", matched.count(), paid)
     approved = write_and_read(spark, P.approval_reactions(db), out, "approved_by_reaction")
     _, tables = P.approve_orders(db, approved)
-    db = db.replace(**_checkpointed(spark, out, "3", tables))
-    o, manual = manual_approvals(db)
+    db = db.replace(**_checkpointed(spark, out, "reactions", tables))
+    report("approval_by_reaction", reactions(db.webhook_hits).count(), approved)
+    requests, manual = manual_approvals(db)
+    manual = write_and_read(spark, manual, out, "approved_by_request")
     _, tables = P.approve_orders(db, manual, mode="manual")
-    db = db.replace(**_checkpointed(spark, out, "4", tables))
-    stages.append(("approval", o.count(), approved.count() + manual.count()))
+    report("approval_by_request", requests.count(), manual)
+    db = db.replace(**_checkpointed(spark, out, "requests", tables))
     door = L.check_in(db)
-    result = write_and_read(spark, door.result, out, "scans")
-    db = db.replace(**_checkpointed(spark, out, "5", door.tables))
-    stages.append(("check_in", result.count(), result.filter(F.col("status") == "accepted").count()))
-    persist(spark, out, {n: db[n] for n in ["venue_orders", "tickets", "payments", "reservations", "dico_tables"]})
-    summary = spark.createDataFrame(stages, "stage string, rows_in long, rows_changed long")
+    scans = write_and_read(spark, door.result, out, "scans")
+    db = db.replace(**_checkpointed(spark, out, "door", door.tables))
+    admitted = scans.filter(F.col("status") == "accepted").join(
+        db.order_details.filter(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.max("order_id").alias("order_id")),
+        "ticket_id", "left")
+    report("check_in", scans.count(), admitted)
+    persist(spark, out, {n: db[n] for n in ["venue_orders", "order_details", "tickets", "payments", "reservations",
+                                            "dico_tables"]})
+    summary = spark.createDataFrame(stages, "stage string, rows_in long, rows_accepted long, of_new_orders long")
     return write_and_read(spark, summary, out, "stages")
