@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import dedup, metrics
+from marquee.sources import logs
 from marquee.sources.tables import Tables
 from marquee.sources.updates import PARSED_COLUMNS, parse_updates
 
@@ -41,3 +42,8 @@ def service_metrics_approx(spark: SparkSession, folder: str) -> DataFrame:
 def service_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Alarm firings from the per-minute metrics (batch form)."""
     return metrics.service_alarms(metrics.service_metrics(Tables(spark, folder).webhook_hits))
+
+
+def parse_request_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Time, level, logger, channel and duration of every entry in the service's log."""
+    return logs.parse_request_logs(Tables(spark, folder).service_logs)

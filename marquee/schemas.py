@@ -65,6 +65,7 @@ TABLES: dict[str, T.StructType] = {
     "tool_calls": _schema(
         ("request_id", LONG, False), ("ts", TS, False), ("channel", STR, False),
         ("telegram_id", LONG, False), ("tool", STR, False), ("args", STR, False)),
+    "service_logs": _schema(("line_id", LONG, False), ("host", STR, False), ("line", STR, False)),
 }
 
 # Tables written by the jobs themselves.

@@ -8,6 +8,7 @@ import pytest
 
 from marquee.operators import dedup, metrics
 from marquee.plans import traffic
+from marquee.sources import logs
 from tests import chat_model
 
 TTL = dt.timedelta(minutes=30)
@@ -127,3 +128,32 @@ def test_alarm_needs_consecutive_minutes(spark):
     m = spark.createDataFrame(rows, "minute_start timestamp_ntz, requests long, errors_4xx long, errors_5xx long, p90_ms double")
     out = sorted((r.alarm, r.period_start) for r in metrics.service_alarms(m).collect())
     assert out == [("errors_5xx", t0 + dt.timedelta(minutes=3)), ("latency_p90", t0 + dt.timedelta(minutes=3))]
+
+
+def _log_entry(line):
+    """An entry's fields by plain splitting; None for other lines."""
+    parts = line.split('", "', 2)
+    if len(parts) < 3 or not parts[0].startswith('{"time": "') or '", "msg": ' not in parts[2]:
+        return None
+    time, level = parts[0].removeprefix('{"time": "'), parts[1].removeprefix('level": "')
+    logger, message = parts[2].removeprefix('logger": "').split('", "msg": ', 1)
+    channel = duration = None
+    if message.startswith('"webhook": "') and message.endswith("}"):
+        channel, number = message.removeprefix('"webhook": "').removesuffix("}").split('", "duration_ms": ')
+        duration = float(number)
+    return dt.datetime.strptime(time, "%Y-%m-%d %H:%M:%S,%f"), level, logger, channel, duration
+
+
+def test_log_entries_against_plain_splitting(spark, sf01):
+    lines = pq.read_table(f"{sf01}/service_logs.parquet")["line"].to_pylist()
+    want = [entry for entry in map(_log_entry, lines) if entry is not None]
+    got = [tuple(r) for r in traffic.parse_request_logs(spark, sf01).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_only_whole_request_messages_give_a_channel(spark):
+    head = '{"time": "2025-01-01 10:00:00,250", "level": "ERROR", "logger": "app", "msg": '
+    # Made-up lines: an error that quotes a request, a request cut off within its number, and no entry at all.
+    lines = [head + 'failed on "webhook": "admin", "duration_ms": 5}', head + '"webhook": "admin", "duration_ms": 27', "TimeoutError"]
+    got = logs.parse_request_logs(spark.createDataFrame([(line,) for line in lines], "line string")).collect()
+    assert [tuple(r) for r in got] == [(dt.datetime(2025, 1, 1, 10, 0, 0, 250_000), "ERROR", "app", None, None)] * 2
