@@ -289,6 +289,11 @@ def price_writes_by_type(db: Tables, created_tables: DataFrame | None = None) ->
     req = requests_of(db.tool_calls, "price_tables_by_type")
     req = req.withColumn("table_type_id", code_of(F.col("table_type"), S.TABLE_TYPES))
     req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull())
+    if created_tables is None:
+        # All tables of a type are priced alike, so only its last request per event needs to meet them.
+        req = (req.groupBy("table_type_id", "event_id")
+               .agg(F.max_by(F.struct("price", "ts", "request_id"), _order()).alias("w"))
+               .select("table_type_id", "event_id", "w.*"))
     tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
     writes = req.join(tables, "table_type_id")
     return _visible(writes, created_tables).select(

@@ -82,3 +82,44 @@ def test_idle_sessions(spark, case):
     for k, w in want.items():
         assert {s: got[k][s] for s in STATE + ["session_no"]} == {s: w.get(s) for s in STATE + ["session_no"]}, k
     assert max(w["session_no"] for w in want.values()) > 1
+
+
+def test_thread_reports(spark, case):
+    folder, msgs = case
+    threads = {}
+    for m in sorted(msgs, key=lambda m: (m["date"], m["update_id"])):
+        threads.setdefault((m["channel"], m["chat_id"]), []).append(m)
+    last = {(r.channel, r.chat_id): (r.last_update_id, r.last_text, r.messages)
+            for r in messages.last_messages(spark, folder).collect()}
+    assert last == {k: (ms[-1]["update_id"], ms[-1]["text"], len(ms)) for k, ms in threads.items()}
+    history = {(r.channel, r.chat_id): [(m.update_id, m.text) for m in r.transcript]
+               for r in messages.conversation_history(spark, folder).collect()}
+    assert history == {k: [(m["update_id"], m["text"]) for m in ms] for k, ms in threads.items()}
+
+    states = chat_model.sessions(msgs)
+    lines = ["Flujo activo actual", "Evento mencionado recientemente", "Cantidad de personas recordada",
+             "Mesa mencionada recientemente", "Tipo de ticket en contexto", "Cantidad de tickets o items en contexto",
+             "Presupuesto mencionado por el usuario", "Ultima intencion detectada"]
+    fields = ["active_flow", "event_name", "party_size", "selected_table", "ticket_type", "quantity", "budget_hint",
+              "last_user_intent"]
+    want = {}
+    for k, ms in threads.items():
+        state = states[k[0], ms[-1]["update_id"]]
+        notes = [f"- {line}: {state[field]}." for line, field in zip(lines, fields) if state.get(field)]
+        want[k] = "\n".join(["[MEMORIA DE SESION]", *notes]) if notes else ""
+    assert {(r.channel, r.chat_id): r.summary for r in messages.session_summaries(spark, folder).collect()} == want
+
+
+def test_admin_traffic(spark, case):
+    folder, _ = case
+    admins = {u["telegram_id"] for u in pq.read_table(f"{folder}/users.parquet").to_pylist() if u["type_user_id"] == 1}
+    want = []
+    for h in _hits(folder):
+        if h["channel"] == "admin":
+            update = chat_model.parse(h["body"]) or {}
+            people = [(update.get(kind) or {}).get(who) or {} for kind, who in [
+                ("message", "from"), ("message_reaction", "user"), ("callback_query", "from"), ("edited_message", "from")]]
+            sender = next((p["id"] for p in people if p.get("id") is not None), None)
+            want.append((h["hit_id"], sender, sender is not None and sender in admins))
+    got = [tuple(r) for r in messages.split_admin_traffic(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
