@@ -137,7 +137,7 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column, str], Column]], ...] = (
     ("secret", "[=:]", r"(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?)[0-9a-f]{8,}+\b", _over("0123456789abcdef")),
     ("password", "[=:]", r"(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?)(?![0-9a-f]{8,}+\b)[\w+/-]{6,}+", _over(_DIGITS + string.ascii_letters)),
     ("card", r"\d\d", r"(?<![\w.-])[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}(?![\w-])", _card),
-    ("phone", r"\d\d", r"(?<![\w.-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])", _phone),
+    ("phone", r"\d\d", r"(?<![\w.-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", _phone),
     ("address", r"\d\.\d", rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)", _address),
     ("date", r"\d-\d", r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])", _date("yyyy-MM-dd")),
     ("date", r"\d\.\d", r"(?<![\w.-])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\w)", _date("dd.MM.yyyy")),
