@@ -98,6 +98,15 @@ def _card(value: Column, key: str) -> Column:
     return _let(_digits(value), renumber)
 
 
+def _mail_name(value: Column, key: str) -> Column:
+    """Another e-mail name; spellings that differ only in case stay one address, and capitals stay where letters are."""
+    def recase(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    permuted = permute_text(F.lower(value), _DIGITS + string.ascii_lowercase, key)
+    return F.array_join(F.zip_with(F.split(value, ""), F.split(permuted, ""), recase), "")
+
+
 def _phone(value: Column, key: str) -> Column:
     """A phone number with the same country code, first digit of the area and separators."""
     def renumber(digits: Column) -> Column:
@@ -132,7 +141,7 @@ def _over(alphabet: str) -> Callable[[Column, str], Column]:
 #: Kind of value, a cheap test that a text may have one, pattern, and how a match is replaced.
 #: Lookarounds keep parts of longer words out.
 KINDS: tuple[tuple[str, str, str, Callable[[Column, str], Column]], ...] = (
-    ("email", "@", r"(?<![\w.+-])[\w.+-]++(?=@[\w-]+\.\w)", _over(_DIGITS + string.ascii_lowercase)),
+    ("email", "@", r"(?<![\w.+-])[\w.+-]++(?=@[\w-]+\.\w)", _mail_name),
     ("access key", "AKIA", r"(?<=\bAKIA)[0-9A-Z]{16}\b", _over(_DIGITS + string.ascii_uppercase)),
     ("secret", "[=:]", r"(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?)[0-9a-f]{8,}+\b", _over("0123456789abcdef")),
     ("password", "[=:]", r"(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?)(?![0-9a-f]{8,}+\b)[\w+/-]{6,}+", _over(_DIGITS + string.ascii_letters)),
