@@ -163,12 +163,12 @@ def _edges(pieces: Pieces, context: str, text: str, open_left: bool, open_right:
 
 
 def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
-    """``(doc_id, ids)`` of documents that are too long for one task each; ids and texts must not be null."""
+    """``(doc_id, ids)`` of documents that are too long for one task each; texts must not be null."""
     def cut_up(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
-            for key, text in zip(table["doc_id"], table["text"]):
+            for key, text in zip(table["row"], table["text"]):
                 for i, row in enumerate(cut(text, part)):
-                    yield pd.DataFrame([(key, i, *row)], columns=["doc_id", "part", "context", "text", "open_left", "open_right"])
+                    yield pd.DataFrame([(key, i, *row)], columns=["row", "part", "context", "text", "open_left", "open_right"])
 
     def transfers(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(model)
@@ -177,8 +177,8 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
             for r in table.itertuples():
                 stretch, starts, ends = _edges(pieces, r.context, r.text, r.open_left, r.open_right)
                 matrix = pieces.transfer(r.context, stretch, starts, ends)
-                rows.append((r.doc_id, r.part, r.open_left, len(starts), np.isfinite(matrix).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "open_left", "n_starts", "matrix"])
+                rows.append((r.row, r.part, r.open_left, len(starts), np.isfinite(matrix).tobytes()))
+            yield pd.DataFrame(rows, columns=["row", "part", "open_left", "n_starts", "matrix"])
 
     def scan(table: pd.DataFrame) -> pd.DataFrame:
         """States at all boundaries of a document: the products up to each, then back from the end."""
@@ -192,9 +192,9 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
             leave = int(after[0].argmax()) if leave is None else leave
             before = reached[len(reached) - len(rows) - 2][2][0] if r.open_left else np.zeros(1)
             enter = int((before + matrix[:, leave]).argmax())
-            rows.append((r.doc_id, r.part, enter, leave))
+            rows.append((r.row, r.part, enter, leave))
             leave = enter if r.open_left else None
-        return pd.DataFrame(rows, columns=["doc_id", "part", "enter", "leave"])
+        return pd.DataFrame(rows, columns=["row", "part", "enter", "leave"])
 
     def trace(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(model)
@@ -207,17 +207,20 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
                     stretch, starts, ends = _edges(pieces, r.context, r.text, r.open_left, r.open_right)
                     ids = pieces.trace(r.context, stretch, starts[int(r.enter)], ends[int(r.leave)])
                     ids += pieces.inner.encode(r.text[len(stretch):])
-                rows.append((r.doc_id, r.part, ids))
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "ids"])
+                rows.append((r.row, r.part, ids))
+            yield pd.DataFrame(rows, columns=["row", "part", "ids"])
 
-    parts = stored(docs.select("doc_id", "text").mapInPandas(
-        cut_up, "doc_id long, part int, context string, text string, open_left boolean, open_right boolean").repartition("doc_id", "part"))
+    # Stored before they are cut up, so that a repeated task finds every row under the same number.
+    giants = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+    parts = stored(giants.select("row", "text").mapInPandas(
+        cut_up, "row long, part int, context string, text string, open_left boolean, open_right boolean").repartition("row", "part"))
     matrices = parts.filter("open_left or open_right").mapInPandas(
-        transfers, "doc_id long, part int, open_left boolean, n_starts int, matrix binary")
-    states = matrices.groupBy("doc_id").applyInPandas(scan, "doc_id long, part int, enter int, leave int")
-    traced = parts.join(states, ["doc_id", "part"], "left").mapInPandas(trace, "doc_id long, part int, ids array<int>")
-    return traced.groupBy("doc_id").agg(F.flatten(F.transform(
+        transfers, "row long, part int, open_left boolean, n_starts int, matrix binary")
+    states = matrices.groupBy("row").applyInPandas(scan, "row long, part int, enter int, leave int")
+    traced = parts.join(states, ["row", "part"], "left").mapInPandas(trace, "row long, part int, ids array<int>")
+    whole = traced.groupBy("row").agg(F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("part", "ids"))), lambda p: p["ids"])).alias("ids"))
+    return giants.select("row", "doc_id").join(whole, "row").select("doc_id", "ids")
 
 
 def encode(text: Column, model: str) -> Column:
@@ -244,12 +247,9 @@ def decode(ids: Column, model: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
-    """``(doc_id, ids)`` for every row of ``docs``; documents longer than ``part`` characters are encoded in parts.
-
-    A giant document needs an id that no other giant one has.  Without an id it is encoded in one task.
-    """
+    """``(doc_id, ids)`` for every row of ``docs``; documents longer than ``part`` characters are encoded in parts."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    giant = (F.char_length("text") > part) & F.col("doc_id").isNotNull()
+    giant = F.char_length("text") > part
     return (rows.filter(~giant).select("doc_id", encode(F.col("text"), model).alias("ids"))
             .unionByName(encode_giants(rows.filter(giant), model, part)))
 

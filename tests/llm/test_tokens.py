@@ -98,6 +98,15 @@ def test_parts_of_giant_texts_encode_like_the_whole(spark):
     assert back == {i: t.replace("▁", " ") for i, t in enumerate(texts)}
 
 
+def test_giant_rows_with_one_id_stay_apart(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    spaced, solid, other = "the other one " * 30, "thereonanre" * 30, "ontheinre" * 30
+    rows = [(1, spaced), (1, spaced), (2, solid), (2, solid), (2, other), (None, solid), (None, other)]
+    encoded = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), model, part=90)
+    pieces = Pieces(model)
+    assert sorted((r.doc_id or 0, r.ids) for r in encoded.collect()) == sorted((i or 0, pieces.encode(t)) for i, t in rows)
+
+
 def test_transfer_matrices_may_be_grouped_in_any_way():
     draw = np.random.default_rng(0)
     a, b, c = (np.where(draw.random(s) < 0.4, 0.0, -np.inf) for s in ((3, 5), (5, 4), (4, 6)))
