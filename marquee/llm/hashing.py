@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,7 +12,8 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SLICE = 1 << 18  # bytes hashed at a time, which bounds the scratch arrays
-_BATCH = 8 << 20  # bytes of text handled at a time by batches()
+_BATCH = 1 << 20  # bytes of text handled at a time; scratch arrays take some forty times as much
+_GAP = re.compile(r"[ \t-\r]")
 
 _SPACE, _WORD, _MARK = 0, 1, 2
 
@@ -71,6 +73,14 @@ def batches(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
             first = last
 
 
+def text_parts(text: str) -> list[str]:
+    """A very long text in parts of about a million characters, cut in front of white space; others whole."""
+    cuts = [0]
+    while len(text) - cuts[-1] > _BATCH and (gap := _GAP.search(text, cuts[-1] + _BATCH)):
+        cuts.append(gap.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
 def split_words(texts: pa.Array, lower: bool = True, split_marks: bool = False,
                 prefixes: tuple[int, ...] = ()) -> Words:
     """Split the texts at ASCII white space and hash every word.

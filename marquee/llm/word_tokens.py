@@ -1,4 +1,4 @@
-"""Token ids of whole texts for word-level BPE tokenizers, each distinct word encoded once a batch.
+"""Token ids of whole texts for word-level BPE tokenizers, each distinct word encoded once.
 
 Some tokenizers (lower case, white space dropped, every word closed by an
 end-of-word mark) encode each word on its own, so a text's ids are its words'
@@ -18,10 +18,11 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from marquee.llm.hashing import split_words
+from marquee.llm.hashing import Words, split_words, text_parts
 
 _END = "\0"  # stands for the end-of-word mark; texts that hold it take the tokenizer itself
 _CLOSERS = frozenset(".,;:!?")
+_MEMORY = 1 << 19  # words whose ids are remembered from one batch to the next
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -62,6 +63,7 @@ class WordTokenizer:
         self.closes = np.zeros(max(ranks.values()) + 1, bool)
         self.closes[closing] = True
         self.bpe = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self._forget()
 
     def _pieces(self, chunk: str) -> list[str]:
         if chunk.isalpha():
@@ -74,7 +76,27 @@ class WordTokenizer:
         words = split_words(texts)
         if not len(words.hashes):
             return np.empty(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.known) > _MEMORY:
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, 0)[at] != distinct
+        new |= at == len(self.known)
+        if new.any():
+            self._learn(words, distinct[new], first[new], at[new])
+            at = np.searchsorted(self.known, distinct)
+        begin, size = self.begin[at][which], self.size[at][which]
+        placed = np.concatenate([[0], np.cumsum(size)])
+        source = np.repeat(begin - placed[:-1], size) + np.arange(placed[-1])
+        return self.ids[source].astype("<u4"), placed[words.offsets]
+
+    def _forget(self) -> None:
+        self.known = np.empty(0, np.uint64)  # hashes of the words encoded so far, sorted
+        self.begin = self.size = np.empty(0, np.int64)  # where their ids lie in self.ids
+        self.ids = np.empty(0, np.uint32)
+
+    def _learn(self, words: Words, hashes: np.ndarray, first: np.ndarray, at: np.ndarray) -> None:
+        """Encode words not seen before; ``at`` is where their hashes belong among the known ones."""
         raw = words.data.tobytes()
         joined = b"\n".join([raw[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist())])
         # Lower case is taken character by character: a closing sigma is no special case.
@@ -85,13 +107,16 @@ class WordTokenizer:
         ids = self.bpe.encode_to_numpy(_END.join(flat) + _END) if flat else np.empty(0, np.uint32)
         piece_ends = np.concatenate([[0], np.flatnonzero(self.closes[ids]) + 1])
         chunk_ends = piece_ends[np.concatenate([[0], np.cumsum(counts)])]
-        begin, size = chunk_ends[:-1][which], np.diff(chunk_ends)[which]
-        placed = np.concatenate([[0], np.cumsum(size)])
-        source = np.repeat(begin - placed[:-1], size) + np.arange(placed[-1])
-        return ids[source].astype("<u4"), placed[words.offsets]
+        self.known = np.insert(self.known, at, hashes)
+        self.begin = np.insert(self.begin, at, chunk_ends[:-1] + len(self.ids))
+        self.size = np.insert(self.size, at, np.diff(chunk_ends))
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has the ids ``ids[offsets[i]:offsets[i + 1]]``; null texts have none."""
+        if len(texts) == 1 and texts[0].is_valid and len(parts := text_parts(texts[0].as_py())) > 1:
+            ids = np.concatenate([self.encode_batch(pa.array([part]))[0] for part in parts])
+            return ids, np.array([0, len(ids)])
         odd = np.zeros(len(texts), bool)
         for mark in (_END, *self.special):
             odd |= np.asarray(pc.fill_null(pc.match_substring(texts, mark), False))
