@@ -65,6 +65,9 @@ TABLES: dict[str, T.StructType] = {
     "tool_calls": _schema(
         ("request_id", LONG, False), ("ts", TS, False), ("channel", STR, False),
         ("telegram_id", LONG, False), ("tool", STR, False), ("args", STR, False)),
+    "audit_logs": _schema(
+        ("id", LONG, False), ("table_name", STR, False), ("record_id", LONG, False), ("action", STR, False),
+        ("old_data", STR, True), ("new_data", STR, True), ("user_id", LONG, True), ("performed_at", TS, False)),
     "service_logs": _schema(("line_id", LONG, False), ("host", STR, False), ("line", STR, False)),
 }
 
