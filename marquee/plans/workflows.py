@@ -200,7 +200,9 @@ def stream_payments(spark: SparkSession, folder: str, out: str | None = None, so
     A micro-batch writes only its own receipts and approvals to ``log``.  The
     log of the batches before it says which receipts are known, so a photo
     delivered again pays nothing, and which orders are approved, so each is
-    approved once, across restarts too.  When all files are read, the changed
+    approved once, across restarts too.  A receipt belongs to the order that was
+    pending by the stored tables, so it pays the same one whether it lands before
+    or after that order's approval.  When all files are read, the changed
     tables are written once, under ``tables/batch_id=N``.  Returns the log.
     """
     out = out or run_folder(spark, "stream_payments")
@@ -212,13 +214,13 @@ def stream_payments(spark: SparkSession, folder: str, out: str | None = None, so
     def step(hits: DataFrame, batch_id: int) -> None:
         known = log().filter(F.col("batch_id") < batch_id)
         decided = known.filter(F.col("event") == "approval").select(F.col("order_id").alias("id"))
-        now = _with_payments(db, known).replace(
-            webhook_hits=hits, venue_orders=db.venue_orders.join(decided, "id", "left_anti"))
+        now = _with_payments(db, known).replace(webhook_hits=hits)
         receipts = materialize(P.match_receipts(now).join(
             known.filter(F.col("event") != "approval").select("update_id"), "update_id", "left_anti"))
         paid = new_payments(now, receipts).withColumn("event", F.lit("payment"))
         unpaid = receipts.filter(F.col("order_id").isNull()).withColumn("event", F.lit("receipt_without_order"))
-        approved = P.approval_reactions(now).select("hit_id", "update_id", "order_id", F.lit("approval").alias("event"))
+        undecided = now.replace(venue_orders=db.venue_orders.join(decided, "id", "left_anti"))
+        approved = P.approval_reactions(undecided).select("hit_id", "update_id", "order_id", F.lit("approval").alias("event"))
         rows = unpaid.unionByName(paid, allowMissingColumns=True).unionByName(approved, allowMissingColumns=True)
         columns = [field.split()[0] for field in PAYMENT_LOG.split(", ")]
         rows.select(*columns).write.mode("overwrite").parquet(batch_folder(out, "log", batch_id))

@@ -47,6 +47,20 @@ def test_redelivered_receipts_and_reactions_change_nothing(spark, sf001, tmp_pat
     assert sorted(again, key=repr) == sorted(first, key=repr)
 
 
+def test_receipts_that_land_after_the_reactions_pay_the_same_orders(spark, sf001, tmp_path):
+    hits = pq.read_table(os.path.join(sf001, "webhook_hits.parquet"))
+    source, out = tmp_path / "in", str(tmp_path / "run")
+    source.mkdir()
+    reacts = pc.match_substring(hits["body"], "message_reaction")
+    pq.write_table(hits.filter(reacts), source / "reactions.parquet")
+    workflows.stream_payments(spark, sf001, out, source=str(source))
+    pq.write_table(hits.filter(pc.invert(reacts)), source / "the_rest.parquet")
+    found = workflows.stream_payments(spark, sf001, out, source=str(source)).collect()
+    recorded = payments.record_payments(spark, sf001, str(tmp_path / "batch")).collect()
+    assert {(r.hit_id, r.order_id) for r in found if r.event == "payment"} == {(r.hit_id, r.order_id) for r in recorded}
+    assert [r.batch_id for r in found if r.event == "approval"] and {r.batch_id for r in found} == {0, 1}
+
+
 def test_approvals_are_audited_and_made_once(spark, sf001, tmp_path):
     out = str(tmp_path / "run")
     first = payments.process_payment_approvals(spark, sf001, out).collect()
