@@ -60,23 +60,17 @@ def keyword_label(col: Column, rules: list[tuple[str, list[str]]], default: str)
     return expr.otherwise(default)
 
 
-# JSON string escaping as Python's json.dumps(ensure_ascii=False) does it:
-# backslash and quote escaped, five control characters by short name, the
-# other control characters below 0x20 as \u00XX (lower-case hex).
-_SHORT_ESCAPES = [("\b", "\\b"), ("\f", "\\f"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
+# Characters that JSON strings escape: line feeds and tabs by short name, the
+# other control characters as \u00XX (lower-case hex).
+_CONTROL = {chr(code): f"\\u{code:04x}" for code in range(32)} | {"\n": "\\n", "\t": "\\t"}
 
 
 def json_string(col: Column) -> Column:
     """A string column rendered as a JSON string literal (null stays SQL null)."""
     out = F.replace(col, F.lit("\\"), F.lit("\\\\"))
     out = F.replace(out, F.lit('"'), F.lit('\\"'))
-    for raw, esc in _SHORT_ESCAPES:
-        out = F.replace(out, F.lit(raw), F.lit(esc))
-    short = {raw for raw, _ in _SHORT_ESCAPES}
-    for code in range(32):
-        ch = chr(code)
-        if ch not in short:
-            out = F.replace(out, F.lit(ch), F.lit("\\u%04x" % code))
+    for raw, escaped in _CONTROL.items():
+        out = F.replace(out, F.lit(raw), F.lit(escaped))
     return F.concat(F.lit('"'), out, F.lit('"'))
 
 

@@ -25,6 +25,15 @@ def _order():
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+#: More tables than this in one request are a slip of the keyboard, which would fill the table with rows.
+MAX_NEW_TABLES = 100_000
+
+
+def _fits(value, kind):
+    """Whether a given value can be stored as this type; a missing one can."""
+    return value.isNull() | value.try_cast(kind).isNotNull()
+
+
 def _status(reason):
     return F.when(reason.isNull(), "accepted").otherwise("rejected")
 
@@ -56,7 +65,7 @@ def upsert_users(db: Tables, update_contacts: bool = True) -> tuple[DataFrame, D
     updated = (merged.filter(F.col("user_id").isNotNull()).join(existing, "user_id")
                .select("telegram_id", "user_id", "last_ts",
                        *[(F.coalesce(F.col(c), F.col("old_" + c)) if c in kept else F.col("old_" + c)).alias(c)
-                         for c in fields], "type_user_id"))
+                         for c in fields], "type_user_id", *["old_" + c for c in fields]))
     fresh = merged.filter(F.col("user_id").isNull())
     complete = F.col("username").isNotNull() & F.col("email").isNotNull() & F.col("phone_number").isNotNull()
     created = number_in_order(
@@ -70,7 +79,8 @@ def upsert_users(db: Tables, update_contacts: bool = True) -> tuple[DataFrame, D
                .unionByName(rejected.select("telegram_id", F.lit("rejected").alias("outcome"),
                                             F.lit(None).cast("long").alias("user_id"), *fields,
                                             F.lit(None).cast("long").alias("type_user_id"))))
-    changes = updated.select(F.col("user_id").alias("id"), *fields, F.col("last_ts").alias("updated_at"))
+    differs = ~F.struct(*fields).eqNullSafe(F.struct(*(F.col("old_" + c).alias(c) for c in fields)))
+    changes = updated.filter(differs).select(F.col("user_id").alias("id"), *fields, F.col("last_ts").alias("updated_at"))
     users = apply_changes(db.users, changes, fields + ["updated_at"])
     new_rows = created.select(F.col("user_id").alias("id"), "username", F.lit(S.CUSTOMER).cast("long").alias("type_user_id"),
                               "email", "phone_number", "telegram_id", F.col("ts").alias("created_at"),
@@ -111,14 +121,17 @@ def create_tables(db: Tables) -> tuple[DataFrame, DataFrame]:
     range join against the few requests; overlaps between requests are
     resolved in rounds: a request that overlaps no earlier undecided
     request is decided, and one that overlaps an earlier accepted request
-    is rejected.
+    is rejected.  So is one with numbers too large to store or more than
+    ``MAX_NEW_TABLES`` tables.
     """
     req = requests_of(db.tool_calls, "create_table_range")
     type_id = code_of(F.col("table_type"), S.TABLE_TYPES)
     req = req.withColumn("type_id", type_id)
     # A reversed range (or one without bounds) creates nothing and is accepted.
     empty = F.coalesce(F.col("last") < F.col("first"), F.lit(True))
-    req = req.withColumn("reason", F.when(F.col("type_id").isNull(), "unknown_type"))
+    storable = _fits(F.col("first"), "int") & _fits(F.col("last"), "int") & _fits(F.col("capacity"), "int")
+    large = ~empty & (~storable | (F.col("last") - F.col("first") >= MAX_NEW_TABLES))
+    req = req.withColumn("reason", F.when(F.col("type_id").isNull(), "unknown_type").when(large, "out_of_range"))
     ranges = req.filter(F.col("reason").isNull() & ~empty).select("request_id", *[F.col(c).alias("r_" + c) for c in ORDER],
                                                                    "first", "last")
     _, small = broadcast_if_small(ranges)
@@ -170,7 +183,11 @@ def _resolve_overlaps(cand: DataFrame) -> DataFrame:
 
 
 def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Batches of tables by type name, numbered after the highest number; optional pricing."""
+    """Batches of tables by type name, numbered after the highest number; optional pricing.
+
+    A request for more than ``MAX_NEW_TABLES`` tables creates none, like one for
+    zero; a price too large to store prices none.
+    """
     req = requests_of(db.tool_calls, "create_table_batch")
     lowered = F.lower(F.col("table_type"))
     known = code_of(lowered, S.TABLE_TYPES)
@@ -181,7 +198,7 @@ def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[
     req = (req.join(new_types, lowered == F.col("type_name"), "left")
            .withColumn("table_type_id", F.coalesce(known, F.col("new_type_id"))))
     req = lookup.resolve_event_column(req, "event_name", db.venue_events, "priced_event_id", created=created)
-    req = req.withColumn("n", F.greatest(F.coalesce(F.col("count"), F.lit(0)), F.lit(0)))
+    req = req.withColumn("n", F.when(F.col("count").between(1, MAX_NEW_TABLES), F.col("count")).otherwise(0))
     req = req.withColumn("_t", epoch_seconds(F.col("ts")))
     req = running_total(req, [], ORDER, "_t", F.col("n"), "_cum")
     top = db.dico_tables.agg(F.max("number")).first()[0] or 0
@@ -189,7 +206,7 @@ def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[
                       .withColumn("last_number", (F.lit(top) + F.col("_cum")).cast("int")))
     first_id = max_id(db.dico_tables)
     req = number_in_order(req, first_id, "first_table_id", F.col("n"))
-    priced = F.col("price").isNotNull() & F.col("priced_event_id").isNotNull()
+    priced = F.col("price").try_cast(S.MONEY).isNotNull() & F.col("priced_event_id").isNotNull()
     outcome = req.select("request_id", "table_type_id", "first_number", "last_number",
                          F.when(priced, F.col("priced_event_id")).alias("priced_event_id"))
     rows = req.filter(F.col("n") > 0).select(
@@ -201,7 +218,7 @@ def create_table_batches(db: Tables, created: DataFrame | None = None) -> tuple[
                          F.lit(S.TBL_AVAILABLE).cast("long").alias("table_state_id"))
     # New tables have no stored prices, so every priced table is a new pair.
     priced_rows = rows.filter("_p").select(F.col("id").alias("table_id"), F.col("priced_event_id").alias("event_id"),
-                                           F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
+                                           F.col("price").try_cast(S.MONEY).alias("price"), "ts", "request_id")
     priced_rows = number_in_order(priced_rows, max_id(db.table_prices), "price_id",
                                   order=["ts", "request_id", "table_id"])
     prices = db.table_prices.unionByName(priced_rows.select(F.col("price_id").alias("id"), "table_id", "event_id",
@@ -239,11 +256,12 @@ def price_writes_by_number(db: Tables, created: DataFrame | None = None,
         numbered = db.dico_tables.select(F.col("id").alias("table_id"), F.col("number").cast("long").alias("table_number"))
         cands = _visible(req.select("request_id", "ts", "table_number").join(numbered, "table_number"), created_tables)
         req = req.join(cands.groupBy("request_id").agg(F.min("table_id").alias("table_id")), "request_id", "left")
-    reason = F.when(F.col("event_id").isNull(), "unknown_event").when(F.col("table_id").isNull(), "unknown_table")
+    reason = F.when(F.col("event_id").isNull(), "unknown_event").when(F.col("table_id").isNull(), "unknown_table").when(
+        ~_fits(F.col("price"), S.MONEY), "out_of_range")
     req = materialize(req.withColumn("reason", reason))
     outcomes = req.select("request_id", _status(F.col("reason")).alias("status"), "reason")
     writes = req.filter(F.col("reason").isNull()).select(
-        "table_id", "event_id", F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
+        "table_id", "event_id", F.col("price").try_cast(S.MONEY).alias("price"), "ts", "request_id")
     return writes, outcomes
 
 
@@ -285,10 +303,13 @@ def merge_prices(stored: DataFrame, win: DataFrame) -> DataFrame:
 
 
 def price_writes_by_type(db: Tables, created_tables: DataFrame | None = None) -> DataFrame:
-    """price_tables_by_type requests as one write per table of the named type (existing at the request)."""
+    """price_tables_by_type requests as one write per table of the named type (existing at the request).
+
+    Unknown types and prices too large to store write nothing.
+    """
     req = requests_of(db.tool_calls, "price_tables_by_type")
     req = req.withColumn("table_type_id", code_of(F.col("table_type"), S.TABLE_TYPES))
-    req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull())
+    req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull() & _fits(F.col("price"), S.MONEY))
     if created_tables is None:
         # All tables of a type are priced alike, so only its last request per event needs to meet them.
         req = (req.groupBy("table_type_id", "event_id")
@@ -297,7 +318,7 @@ def price_writes_by_type(db: Tables, created_tables: DataFrame | None = None) ->
     tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
     writes = req.join(tables, "table_type_id")
     return _visible(writes, created_tables).select(
-        "table_id", "event_id", F.col("price").cast(S.MONEY).alias("price"), "ts", "request_id")
+        "table_id", "event_id", F.col("price").try_cast(S.MONEY).alias("price"), "ts", "request_id")
 
 
 def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
@@ -311,7 +332,8 @@ def create_ticket_types(db: Tables, created: DataFrame | None = None) -> tuple[D
     """Tiers added to events named in requests; repeated names allowed."""
     req = requests_of(db.tool_calls, "create_ticket_type")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events, created=created)
-    req = materialize(req.withColumn("reason", F.when(F.col("event_id").isNull(), "unknown_event")))
+    storable = _fits(F.col("price"), S.MONEY) & _fits(F.col("quantity"), "int")
+    req = materialize(req.withColumn("reason", F.when(F.col("event_id").isNull(), "unknown_event").when(~storable, "out_of_range")))
     acc = number_in_order(req.filter(F.col("reason").isNull()), max_id(db.type_tickets), "created_id")
     out = req.join(acc.select("request_id", "created_id"), "request_id", "left")
     ok = F.col("reason").isNull()
@@ -319,10 +341,10 @@ def create_ticket_types(db: Tables, created: DataFrame | None = None) -> tuple[D
                          F.when(ok, F.col("event_id")).alias("event_id"),
                          F.when(ok, F.col("ticket_name")).alias("name"),
                          F.when(ok, F.col("quantity").try_cast("int")).alias("available_quantity"),
-                         F.when(ok, F.col("price").cast(S.MONEY)).alias("price"))
+                         F.when(ok, F.col("price").try_cast(S.MONEY)).alias("price"))
     new_rows = acc.select(F.col("created_id").alias("id"), F.col("ticket_name").alias("name"), "event_id",
                           F.col("quantity").try_cast("int").alias("available_quantity"),
-                          F.lit(None).cast("int").alias("max_override"), F.col("price").cast(S.MONEY).alias("price"))
+                          F.lit(None).cast("int").alias("max_override"), F.col("price").try_cast(S.MONEY).alias("price"))
     return outcome, db.type_tickets.unionByName(new_rows)
 
 

@@ -20,10 +20,10 @@ TOOL_ARGS = {
     "register_user": "username string, email string, phone_number string",
     "create_event": "name string, description string, start_time string, end_time string",
     "create_table_range": "first long, last long, table_type string, capacity long",
-    "create_table_batch": "table_type string, count long, capacity long, price decimal(12,2), event_name string",
-    "set_table_price": "event_name string, table_number long, price decimal(12,2)",
-    "price_tables_by_type": "table_type string, event_id long, price decimal(12,2)",
-    "create_ticket_type": "event_name string, ticket_name string, quantity long, price decimal(12,2)",
+    "create_table_batch": "table_type string, count long, capacity long, price decimal(30,2), event_name string",
+    "set_table_price": "event_name string, table_number long, price decimal(30,2)",
+    "price_tables_by_type": "table_type string, event_id long, price decimal(30,2)",
+    "create_ticket_type": "event_name string, ticket_name string, quantity long, price decimal(30,2)",
     "buy_tickets": "event_name string, ticket_type string, quantity long",
     "reserve_table": "event_name string, table_number long",
     "cancel_reservation": "table_number long, reservation_id long",

@@ -30,7 +30,10 @@ def test_json_escapes(spark):
     df = spark.createDataFrame([(7, text, ts, None)], "id long, t string, s timestamp_ntz, d string")
     line = df.select(json_object([("id", F.col("id"), "number"), ("t", F.col("t"), "string"),
                                   ("s", F.col("s"), "timestamp"), ("d", F.col("d"), "string")])).first()[0]
-    assert line == json.dumps({"id": 7, "t": text, "s": ts, "d": None}, default=str, ensure_ascii=False)
+    want = json.dumps({"id": 7, "t": text, "s": ts, "d": None}, default=str, ensure_ascii=False)
+    # Only line feeds and tabs have a short form.
+    assert line == want.replace("\\r", "\\u000d").replace("\\b", "\\u0008").replace("\\f", "\\u000c")
+    assert json.loads(line)["t"] == text
 
 
 def test_pairing_codes_match_model(spark, sf01):

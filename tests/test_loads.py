@@ -1,10 +1,12 @@
 """Catalogue and registration jobs against sequential models (one request at a time)."""
 
 import datetime as dt
+import json
 import re
 
 import pytest
 
+from marquee import schemas
 from marquee.operators import access, loads
 from marquee.sources.tables import Tables
 from tests import booking_model as bm
@@ -207,3 +209,66 @@ def test_promote_admins(spark, request, scale):
         want[r["request_id"]] = (code, uid, was_new)
     got = {r.request_id: (r.code, r.user_id, r.created) for r in access.promote_admins(_db(spark, folder))[0].collect()}
     assert got == want
+
+
+def _with_requests(spark, folder, *requests):
+    """The tables of a folder with made-up requests ``(tool, args)`` in place of the stored ones, a minute apart."""
+    rows = [(i, dt.datetime(2024, 6, 1, 12, i), "admin", 1, tool, json.dumps(args)) for i, (tool, args) in enumerate(requests)]
+    return _db(spark, folder).replace(tool_calls=spark.createDataFrame(rows, schemas.TABLES["tool_calls"]))
+
+
+HUGE = 3_000_000_000
+
+
+def test_oversized_table_requests_are_rejected_alone(spark, sf001):
+    def wanted(first, last, capacity=4):
+        return "create_table_range", {"first": first, "last": last, "table_type": "vip", "capacity": capacity}
+    db = _with_requests(spark, sf001, wanted(HUGE, HUGE + 1), wanted(90_000, 2_000_000_000), wanted(90_000, 90_001, HUGE),
+                        wanted(90_000, 90_001), wanted(-(10**18), 10**18), wanted(HUGE, 1))
+    outcome, tables = loads.create_tables(db)
+    got = {r.request_id: (r.status, r.reason, r.tables_created) for r in outcome.collect()}
+    bad = ("rejected", "out_of_range", 0)
+    assert got == {0: bad, 1: bad, 2: bad, 3: ("accepted", None, 2), 4: bad, 5: ("accepted", None, 0)}
+    assert tables.count() == db.dico_tables.count() + 2
+
+
+def test_oversized_batches_create_nothing(spark, sf001):
+    name = _db(spark, sf001).venue_events.first().name
+    db = _with_requests(spark, sf001, *(("create_table_batch", {"table_type": "vip", "count": n, "capacity": 4, "price": price,
+                                                                 "event_name": name}) for n, price in ((HUGE, 5), (2, HUGE), (1, 5))))
+    outcome, tables = loads.create_table_batches(db)
+    rows = {r.request_id: r for r in outcome.collect()}
+    assert [rows[i].last_number - rows[i].first_number + 1 for i in range(3)] == [0, 2, 1]
+    assert rows[1].priced_event_id is None and rows[2].priced_event_id is not None
+    assert tables["dico_tables"].count() == db.dico_tables.count() + 3
+    assert tables["table_prices"].count() == db.table_prices.count() + 1
+
+
+def test_oversized_prices_are_rejected_alone(spark, sf001):
+    stored = _db(spark, sf001)
+    event, table = stored.venue_events.orderBy("id").first(), stored.dico_tables.orderBy("id").first()
+    db = _with_requests(
+        spark, sf001,
+        *(("set_table_price", {"event_name": event.name, "table_number": table.number, "price": p}) for p in (7, 5_000_000_000, 10**15)),
+        *(("price_tables_by_type", {"table_type": "vip", "event_id": event.id, "price": p}) for p in (8, 5_000_000_000)),
+        *(("create_ticket_type", {"event_name": event.name, "ticket_name": "x", "quantity": q, "price": p})
+          for q, p in ((1, 9), (HUGE, 9), (1, 5_000_000_000))))
+    pairs, outcomes, _ = loads.upsert_table_prices(db)
+    assert [(r.price, r.last_request_id) for r in pairs.collect()] == [(7, 0)]
+    assert {r.request_id: r.reason for r in outcomes.collect()} == {0: None, 1: "out_of_range", 2: "out_of_range"}
+    assert {(r.price, r.last_request_id) for r in loads.price_tables_by_type(db)[0].collect()} == {(8, 3)}
+    tiers, _ = loads.create_ticket_types(db)
+    assert {r.request_id: r.reason for r in tiers.collect()} == {5: None, 6: "out_of_range", 7: "out_of_range"}
+
+
+def test_only_changed_users_are_stamped(spark, sf001):
+    users = _db(spark, sf001).users.filter("telegram_id IS NOT NULL").orderBy("id").limit(2).collect()
+    same, other = users
+    rows = [(1, dt.datetime(2025, 1, 1), "customer", same.telegram_id, "register_user",
+             json.dumps({"username": same.username, "email": None, "phone_number": same.phone_number})),
+            (2, dt.datetime(2025, 1, 1), "customer", other.telegram_id, "register_user", json.dumps({"username": "made-up name"}))]
+    db = _db(spark, sf001).replace(tool_calls=spark.createDataFrame(rows, schemas.TABLES["tool_calls"]))
+    outcome, after = loads.upsert_users(db)
+    assert {r.outcome for r in outcome.collect()} == {"updated"}
+    stamps = {r.id: r.updated_at for r in after.collect()}
+    assert stamps[same.id] == same.updated_at and stamps[other.id] == dt.datetime(2025, 1, 1)
