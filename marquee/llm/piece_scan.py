@@ -16,6 +16,7 @@ theirs.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,6 @@ import pandas as pd
 import sentencepiece as spm
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from sentencepiece import sentencepiece_model_pb2
 
 from marquee.llm.tables import read, stored, tokenizer_file
@@ -171,7 +171,7 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
                     yield pd.DataFrame([(key, i, *row)], columns=["row", "part", "context", "text", "open_left", "open_right"])
 
     def transfers(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model)
+        pieces = loaded(model)
         for table in tables:
             rows = []
             for r in table.itertuples():
@@ -197,7 +197,7 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
         return pd.DataFrame(rows, columns=["row", "part", "enter", "leave"])
 
     def trace(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model)
+        pieces = loaded(model)
         for table in tables:
             rows = []
             for r in table.itertuples():
@@ -223,14 +223,19 @@ def encode_giants(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
     return giants.select("row", "doc_id").join(whole, "row").select("doc_id", "ids")
 
 
+@lru_cache(1)
+def loaded(path: str) -> Pieces:
+    """The model of a file, kept by each worker from batch to batch."""
+    return Pieces(path)
+
+
 def encode(text: Column, model: str) -> Column:
     """Piece ids of each text; none for a null or empty one."""
     @F.pandas_udf("array<int>")
-    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model)
-        for texts in parts:
-            # As arrays: a list takes eight times the memory.
-            yield pd.Series([np.array(pieces.encode(t) if t else [], np.int32) for t in texts], dtype=object)
+    def ids(texts: pd.Series) -> pd.Series:
+        pieces = loaded(model)
+        # As arrays: a list takes eight times the memory.
+        return pd.Series([np.array(pieces.encode(t) if t else [], np.int32) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -238,14 +243,28 @@ def encode(text: Column, model: str) -> Column:
 def decode(ids: Column, model: str) -> Column:
     """The text that piece ids stand for, exactly as it was encoded."""
     @F.pandas_udf("string")
-    def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model)
-        for lists in parts:
-            yield pd.Series([None if x is None else pieces.decode(x) for x in lists], dtype=object)
+    def text(lists: pd.Series) -> pd.Series:
+        pieces = loaded(model)
+        return pd.Series([None if x is None else pieces.decode(x) for x in lists], dtype=object)
 
     return text(ids)
 
 
+def describe(ids: Column, model: str) -> Column:
+    """``(n_pieces, ids_crc32, decoded_sha256)`` of piece ids; the last one is that of their text.
+
+    Applied straight to encoded text, it runs in the same Python worker, and
+    the ids never leave it.
+    """
+    @F.pandas_udf("n_pieces long, ids_crc32 long, decoded_sha256 string")
+    def digests(lists: pd.Series) -> pd.DataFrame:
+        pieces = loaded(model)
+        return pd.DataFrame([(len(x), zlib.crc32(np.asarray(x, "<u4").tobytes()), hashlib.sha256(pieces.decode(x).encode()).hexdigest())
+                             for x in lists], columns=["n_pieces", "ids_crc32", "decoded_sha256"])
+
+    return digests(ids)
+
+
 def encode_documents(docs: DataFrame, model: str, part: int = PART) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``; documents longer than ``part`` characters are encoded in parts."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -254,11 +273,6 @@ def encode_documents(docs: DataFrame, model: str, part: int = PART) -> DataFrame
             .unionByName(encode_giants(rows.filter(giant), model, part)))
 
 
-@F.pandas_udf(LongType())
-def _checksum(lists: pd.Series) -> pd.Series:
-    return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in lists], dtype="int64")
-
-
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, n_pieces, ids_crc32, decoded_sha256)`` for every document of a corpus folder.
 
@@ -266,5 +280,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = tokenizer_file("piece_bpe_32k.model")
     encoded = encode_documents(read(spark, folder, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), _checksum("ids").alias("ids_crc32"),
-                          F.sha2(decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", describe(F.col("ids"), model).alias("d")).select("doc_id", "d.*")
