@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
+from marquee.operators.scan import needs_split, previous_values
+from marquee.operators.sizing import materialize
 from marquee.sources.documents import is_json_object
 
 #: Stored table of each name that the trail uses.
@@ -98,3 +100,30 @@ def trail_faults(trail: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return (logged.join(stored, ["table_name", "record_id"], "full")
             .select("table_name", "record_id", F.explode(F.array_compact(F.array(
                 *(F.when(broken_rule, name) for name, broken_rule in rules.items())))).alias("rule")))
+
+
+def status_periods(trail: DataFrame, split: bool | None = None) -> DataFrame:
+    """``(table_name, record_id, status, valid_from, valid_to)``: every period a record spent in one status.
+
+    ``trail`` has the column ``usable``.  Rows of one record at one instant count
+    as the last of them; a deletion ends a period, and the record may come back
+    later.  ``valid_to`` is null while the status lasts.  ``split`` cuts the
+    history of a record with very many changes into hours, by default where one
+    is that long.
+    """
+    record = ["table_name", "record_id"]
+    status = (F.when(F.col("table_name") == "reservations", F.get_json_object("new_data", "$.reservation_state_id"))
+              .otherwise(F.get_json_object("new_data", "$.status")))
+    exists = F.col("action") != "DELETE"
+    state = F.struct(exists.alias("exists"), F.when(exists, status).alias("status"))
+    moments = materialize(trail.filter(F.col("action").isin("INSERT", "UPDATE", "DELETE")).filter("usable")
+                          .groupBy(*record, "performed_at").agg(F.max_by(state, "id").alias("state")))
+    split = needs_split(moments, record) if split is None else split
+    timed = moments.withColumn("second", F.unix_seconds(F.col("performed_at").cast("timestamp")))
+    changes = (previous_values(timed, record, ["performed_at"], "second", ["state"], split=split)
+               .filter(~F.col("state").eqNullSafe(F.col("prev_state"))).drop("_b", "prev_state")
+               .withColumn("back", -F.unix_micros(F.col("performed_at").cast("timestamp"))).withColumn("second", -F.col("second")))
+    # Read backwards, the value before a change is the time of the next one.
+    ended = previous_values(changes, record, ["back"], "second", ["performed_at"], split=split)
+    return ended.filter("state.exists").select(*record, "state.status", F.col("performed_at").alias("valid_from"),
+                                               F.col("prev_performed_at").alias("valid_to"))

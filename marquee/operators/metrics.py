@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.scan import running_total
+
 PERCENTILES = [0.5, 0.9, 0.99]
 
 # Alarm rules: name, metric, threshold, consecutive breaching minutes needed.
@@ -83,3 +85,28 @@ def service_alarms(metrics: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def peak_load(hits: DataFrame, pool: int = 10) -> DataFrame:
+    """Per host and hour: requests, the most that were in flight at once, when, and how many met more than ``pool``.
+
+    A request is in flight from its arrival until its duration has passed, and
+    at least at the microsecond it arrives in.  Arrivals and ends are summed by
+    host and instant first, then added up minute by minute, so a busy host's
+    requests spread over many tasks.
+    """
+    arrived = F.unix_micros(F.col("received_at").cast("timestamp"))
+    length = F.when(F.isnull("duration_ms") | F.isnan("duration_ms"), 0.0).otherwise(F.least("duration_ms", F.lit(1e12)))  # 30 years at most
+    ended = arrived + F.greatest(F.round(length * 1000).cast("long"), F.lit(1))
+    moments = (hits.select("host", F.explode(F.array(
+        F.struct(arrived.alias("at"), F.lit(1).alias("step"), F.lit(1).alias("arrivals")),
+        F.struct(ended.alias("at"), F.lit(-1).alias("step"), F.lit(0).alias("arrivals")))).alias("m"))
+        .groupBy("host", "m.at").agg(F.sum("m.step").alias("step"), F.sum("m.arrivals").alias("arrivals"))
+        .withColumn("second", F.floor(F.col("at") / 1_000_000)))
+    loads = running_total(moments, ["host"], ["at"], "second", F.col("step"), "load", bucket_seconds=60)
+    at = F.timestamp_micros("at").cast("timestamp_ntz")
+    return (loads.filter("arrivals > 0").withColumn("received_at", at)
+            .groupBy("host", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour_start"))
+            .agg(F.sum("arrivals").alias("requests"), F.max("load").alias("peak"),
+                 F.max_by("received_at", F.struct(F.col("load"), -F.col("at"))).alias("peak_at"),
+                 F.sum(F.when(F.col("load") > pool, F.col("arrivals")).otherwise(0)).alias("over_pool")))

@@ -47,3 +47,8 @@ def service_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
 def parse_request_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Time, level, logger, channel and duration of every entry in the service's log."""
     return logs.parse_request_logs(Tables(spark, folder).service_logs)
+
+
+def peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests in flight at once on each host in the busiest moment of every hour."""
+    return metrics.peak_load(Tables(spark, folder).webhook_hits)

@@ -69,6 +69,9 @@ TABLES: dict[str, T.StructType] = {
         ("id", LONG, False), ("table_name", STR, False), ("record_id", LONG, False), ("action", STR, False),
         ("old_data", STR, True), ("new_data", STR, True), ("user_id", LONG, True), ("performed_at", TS, False)),
     "service_logs": _schema(("line_id", LONG, False), ("host", STR, False), ("line", STR, False)),
+    "agent_steps": _schema(
+        ("step_id", LONG, False), ("channel", STR, False), ("chat_id", LONG, False), ("update_id", LONG, False),
+        ("ts", TS, False), ("kind", STR, False), ("text", STR, True), ("tool", STR, True), ("args", STR, True)),
 }
 
 # Tables written by the jobs themselves.
