@@ -1,16 +1,16 @@
 """Name lookups the booking tools make: event by typed name, user by chat id.
 
 The tools find an event with ``name ILIKE '%' || text || '%'`` and take one
-row.  Here every distinct typed text is resolved at once.  A substring
-pattern is a theta join, so instead of testing every (text, event) pair we
-generate candidates with an equi-join on character trigrams: every literal
-run of three characters in the pattern must occur in a matching name.  Each
-text uses its rarest trigram (counted over the event names), so a common
-trigram such as "fie" in "Fiesta" does not fan out.  Texts with no literal
-run of three characters (or with escapes) are few and are tested against all
-events directly; Spark broadcasts that small side when it fits.  A small
-events table (checked by row count) is simply broadcast and every distinct
-text tested against it.
+row.  Here every distinct typed text is compared once with every distinct
+event name.  A substring pattern is a theta join, so instead of testing every
+(text, name) pair we generate candidates with an equi-join on character
+trigrams: every literal run of three characters in the pattern must occur in a
+matching name.  Each text uses its rarest trigram (counted over the event
+names), so a common trigram such as "fie" in "Fiesta" does not fan out.  Texts
+with no literal run of three characters (or with escapes) are few and are
+tested against all names directly; Spark broadcasts that small side when it
+fits.  A few names (checked by row count) are simply broadcast and every
+distinct text tested against them.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import like_contains
-from marquee.operators.sizing import broadcast_if_small
+from marquee.functions.columns import contains_needle, like_needle
+from marquee.operators.sizing import broadcast_if_small, materialize
 
-# Up to this many events every distinct text is tested against every event
-# name directly (the events are broadcast); beyond it the trigram index
+# Up to this many distinct names every distinct text is tested against every
+# name directly (the names are broadcast); beyond it the trigram index
 # keeps the comparisons proportional to the candidates.
-DIRECT_MATCH_MAX_EVENTS = 20_000
+DIRECT_MATCH_MAX_EVENTS = 2_000
 
 
 def _trigrams(col: Column) -> Column:
@@ -43,52 +43,59 @@ def _literal_trigrams(text: Column) -> Column:
     return F.array_distinct(F.flatten(per_run))
 
 
-def matching_events(texts: DataFrame, events: DataFrame) -> DataFrame:
-    """All (search_text, event_id) pairs where the event name matches the text.
+def _texts(texts: DataFrame) -> DataFrame:
+    """(search_text, needle) per distinct text, computed once."""
+    return materialize(texts.select("search_text").filter(F.col("search_text").isNotNull()).distinct()
+                       .withColumn("needle", like_needle(F.col("search_text"))))
 
-    ``texts`` has a column ``search_text``; nulls are ignored.
-    """
-    texts = texts.select("search_text").filter(F.col("search_text").isNotNull()).distinct()
-    ev = events.select(F.col("id").alias("event_id"), F.col("name").alias("event_name"))
-    small, ev_b = broadcast_if_small(ev, DIRECT_MATCH_MAX_EVENTS)
+
+def _matching_names(needles: DataFrame, names: DataFrame) -> DataFrame:
+    """``names`` (distinct lower-case ``name``, further columns) joined to each ``needle`` they contain."""
+    matches = contains_needle(F.col("name"), F.col("needle"))
+    small, names = broadcast_if_small(names, DIRECT_MATCH_MAX_EVENTS)
     if small:
-        return (texts.join(ev_b, like_contains(F.col("event_name"), F.col("search_text")))
-                .select("search_text", "event_id"))
+        return needles.join(names, matches)
 
-    ev_grams = ev.select("event_id", F.explode(_trigrams(F.lower("event_name"))).alias("gram"))
-    gram_freq = ev_grams.groupBy("gram").agg(F.count("*").alias("freq"))
+    name_grams = names.withColumn("gram", F.explode(_trigrams(F.col("name"))))
+    gram_freq = name_grams.groupBy("gram").agg(F.count("*").alias("freq"))
 
-    t = texts.withColumn("grams", _literal_trigrams(F.col("search_text")))
-    indexed = t.filter((F.size("grams") > 0) & ~F.col("search_text").contains("\\"))
-    residue = t.filter((F.size("grams") == 0) | F.col("search_text").contains("\\")).select("search_text")
+    t = needles.withColumn("grams", _literal_trigrams(F.col("needle")))
+    by_index = (F.size("grams") > 0) & ~F.col("needle").contains("\\")
 
     # Rarest trigram per text; a trigram absent from every name means no match.
-    text_grams = indexed.select("search_text", F.explode("grams").alias("gram"))
-    chosen = (text_grams.join(gram_freq, "gram", "left")
+    chosen = (t.filter(by_index).select("needle", F.explode("grams").alias("gram"))
+              .join(gram_freq, "gram", "left")
               .withColumn("freq", F.coalesce("freq", F.lit(0)))
-              .groupBy("search_text")
+              .groupBy("needle")
               .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
                    F.min("freq").alias("freq"))
-              .filter(F.col("freq") > 0))
-    cand = chosen.join(ev_grams, "gram").select("search_text", "event_id")
-    cand = cand.join(ev, "event_id")
-    via_index = cand.filter(like_contains(F.col("event_name"), F.col("search_text")))
+              .filter(F.col("freq") > 0).drop("freq"))
+    via_index = chosen.join(name_grams, "gram").filter(matches).drop("gram")
+    via_scan = t.filter(~by_index).select("needle").join(names, matches)
+    return via_index.unionByName(via_scan)
+
 
-    via_scan = residue.join(ev, like_contains(F.col("event_name"), F.col("search_text")))
+def matching_events(texts: DataFrame, events: DataFrame) -> DataFrame:
+    """All (search_text, event_id) pairs where the event name matches the text.
 
-    return (via_index.select("search_text", "event_id")
-            .unionByName(via_scan.select("search_text", "event_id")))
+    ``texts`` has a column ``search_text``; nulls are ignored.
+    """
+    texts = _texts(texts)
+    ev = events.select(F.col("id").alias("event_id"), F.lower("name").alias("name")).filter(F.col("name").isNotNull())
+    names = materialize(ev.select("name").distinct())
+    pairs = _matching_names(texts.select("needle").distinct(), names)
+    return pairs.join(ev, "name").join(texts, "needle").select("search_text", "event_id")
 
 
 def resolve_texts(texts: DataFrame, events: DataFrame) -> DataFrame:
     """Per distinct search text: match_count and the lowest matching event id."""
-    pairs = matching_events(texts, events)
-    agg = pairs.groupBy("search_text").agg(F.count("*").alias("match_count"),
-                                           F.min("event_id").alias("event_id"))
-    base = texts.select("search_text").filter(F.col("search_text").isNotNull()).distinct()
-    return (base.join(agg, "search_text", "left")
-            .select("search_text", F.coalesce("match_count", F.lit(0)).alias("match_count"),
-                    "event_id"))
+    texts = _texts(texts)
+    names = materialize(events.filter(F.col("name").isNotNull()).groupBy(F.lower("name").alias("name"))
+                        .agg(F.count("*").alias("n"), F.min("id").alias("first_id")))
+    found = (_matching_names(texts.select("needle").distinct(), names).groupBy("needle")
+             .agg(F.sum("n").alias("match_count"), F.min("first_id").alias("event_id")))
+    return (texts.join(found, "needle", "left")
+            .select("search_text", F.coalesce("match_count", F.lit(0)).alias("match_count"), "event_id"))
 
 
 def resolve_event_column(df: DataFrame, text_col: str, events: DataFrame,
@@ -98,25 +105,24 @@ def resolve_event_column(df: DataFrame, text_col: str, events: DataFrame,
     ``created`` -- (event_id, created_ts, created_request_id) of events added
     by requests of the same run -- makes each such event visible only to
     requests after the one that created it; ``df`` then needs ``ts`` and
-    ``request_id``.
+    ``request_id``.  Their ids follow the stored ones in request order, so when
+    the lowest match is not there yet, no other is.
     """
-    if created is not None:
-        return _resolve_as_of(df, text_col, events, out, created)
     resolved = resolve_texts(df.select(F.col(text_col).alias("search_text")), events)
     resolved = resolved.select(F.col("search_text").alias("_st"), F.col("event_id").alias(out))
-    return (df.join(resolved, df[text_col] == resolved["_st"], "left")
-            .drop("_st"))
-
-
-def _resolve_as_of(df: DataFrame, text_col: str, events: DataFrame, out: str, created: DataFrame) -> DataFrame:
-    pairs = matching_events(df.select(F.col(text_col).alias("search_text")), events)
-    reqs = df.select("request_id", "ts", F.col(text_col).alias("search_text"))
-    seen = (reqs.join(pairs, "search_text").join(created, "event_id", "left")
-            .filter(F.col("created_ts").isNull()
-                    | (F.struct(F.col("created_ts"), F.col("created_request_id"))
-                       < F.struct(F.col("ts"), F.col("request_id"))))
-            .groupBy("request_id").agg(F.min("event_id").alias(out)))
-    return df.join(seen, "request_id", "left")
+    if created is not None:
+        resolved = resolved.join(created.withColumnRenamed("event_id", out), out, "left")
+    found = df.join(resolved, df[text_col] == resolved["_st"], "left").drop("_st")
+    if created is None:
+        return found
+    return (found.withColumn(out, F.when(visible(), F.col(out)))
+            .drop("created_ts", "created_request_id"))
+
+
+def visible() -> Column:
+    """Whether a row's ``created_ts`` and ``created_request_id`` (null: stored before) precede its request."""
+    return F.col("created_ts").isNull() | (F.struct(F.col("created_ts"), F.col("created_request_id"))
+                                           < F.struct(F.col("ts"), F.col("request_id")))
 
 
 def user_by_chat(users: DataFrame) -> DataFrame:
