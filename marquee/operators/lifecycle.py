@@ -19,6 +19,7 @@ from marquee import schemas as S
 from marquee.operators import lookup
 from marquee.operators.changes import apply_changes
 from marquee.operators.scan import previous_values
+from marquee.operators.sizing import materialize
 from marquee.sources.requests import requests_of
 from marquee.sources.tables import Tables, code_of
 
@@ -188,6 +189,8 @@ def cancel_events(db: Tables, release_tables: bool = False, skip_closed: bool =
         req = req.join(closed, "event_id", "left")
     else:
         req = req.withColumn("_closed", F.lit(None).cast("boolean"))
+    # The outcome and all three tables build on the named events.
+    req = materialize(req.select(*ORDER, "event_id", "_closed"))
     first = (req.filter(F.col("event_id").isNotNull() & F.col("_closed").isNull()).groupBy("event_id")
              .agg(F.min_by("request_id", F.struct(*ORDER)).alias("request_id")))
     tiers = db.type_tickets.filter(F.col("event_id").isNotNull()).select(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from marquee import schemas
-from marquee.operators import lookup
+from marquee.operators import lifecycle, lookup
 from marquee.sources.tables import Tables
 
 START = dt.datetime(2024, 5, 1)
@@ -38,3 +38,8 @@ def test_texts_find_the_same_events_with_and_without_the_index(spark, monkeypatc
     assert {r.search_text: (r.match_count, r.event_id) for r in found} == expected
     names = db.venue_events.selectExpr("lower(name) name").filter("name is not null").distinct()
     assert lookup._matching_names(spark.createDataFrame([("gala",)], "needle string"), names).count() == 2
+
+
+def test_named_events_are_looked_up_once_for_all_tables(spark, sf001):
+    outcome = lifecycle.cancel_events(Tables(spark, sf001))
+    assert not [f for df in [outcome.result, *outcome.tables.values()] for f in df.inputFiles() if "tool_calls" in f]
