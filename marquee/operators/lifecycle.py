@@ -12,13 +12,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas as S
 from marquee.operators import lookup
 from marquee.operators.changes import apply_changes
-from marquee.operators.scan import previous_values
+from marquee.operators.scan import epoch_seconds, previous_values, running_total
 from marquee.operators.sizing import materialize
 from marquee.sources.requests import requests_of
 from marquee.sources.tables import Tables, code_of
@@ -118,55 +118,96 @@ def state_changes(before: DataFrame, after: DataFrame, table_name: str, state_co
 EVENT_MOVES = {(S.EV_DRAFT, S.EV_PUBLISHED), (S.EV_PUBLISHED, S.EV_ONGOING), (S.EV_ONGOING, S.EV_FINISHED)}
 
 
-def event_state_steps(db: Tables, created: DataFrame | None = None) -> DataFrame:
-    """(event_id, request_id, ts, new_state): one step per state request and matching event.
+#: An event's requests looked at first.  Most events release their tables within these.
+FIRST_STEPS = 16
+
+
+@dataclass
+class StateRequests:
+    """State requests kept per typed text, as one text can name thousands of events."""
+    requests: DataFrame  # search_text, n (1, 2, ... within the text), ts, request_id, new_state
+    named: DataFrame     # event_id, search_text, before and upto: the event's requests are those with before < n <= upto
+    totals: DataFrame    # event_id, requests, last (ts, request_id, new_state)
+
+    def steps(self, named: DataFrame, limit: int | None = None) -> DataFrame:
+        """(event_id, ts, request_id, new_state, _t): the requests of each row of ``named``, or its first ``limit``."""
+        upto = F.col("upto") if limit is None else F.least(F.col("upto"), F.col("before") + limit)
+        return (named.select("event_id", "search_text", F.explode(F.sequence(F.col("before") + 1, upto)).alias("n"))
+                .join(self.requests, ["search_text", "n"]).select("event_id", *ORDER, "new_state", "_t"))
+
+
+def state_requests(db: Tables, created: DataFrame | None = None) -> StateRequests:
+    """The state requests and the events they name.
 
     ``created`` (event_id, created_ts, created_request_id) hides events added
     in the same run from requests made before them.
     """
-    req = requests_of(db.tool_calls, "set_event_state")
-    req = req.withColumn("new_state", code_of(F.col("state"), S.EVENT_STATES))
-    pairs = lookup.matching_events(req.select(F.col("event_name").alias("search_text")), db.venue_events)
-    steps = (req.join(pairs, req["event_name"] == pairs["search_text"])
-             .select("event_id", "request_id", "ts", "new_state"))
+    req = requests_of(db.tool_calls, "set_event_state").filter(F.col("event_name").isNotNull()).select(
+        F.col("event_name").alias("search_text"), *ORDER, code_of(F.col("state"), S.EVENT_STATES).alias("new_state"),
+        F.lit(None).cast("long").alias("event_id"))
+    pairs = materialize(lookup.matching_events(req, db.venue_events))
     if created is not None:
-        steps = (steps.join(created, "event_id", "left")
-                 .filter(F.col("created_ts").isNull()
-                         | (F.struct(F.col("created_ts"), F.col("created_request_id"))
-                            < F.struct(F.col("ts"), F.col("request_id"))))
-                 .select("event_id", "request_id", "ts", "new_state"))
-    return steps
+        req = req.unionByName(pairs.join(created, "event_id").select(
+            "event_id", "search_text", F.col("created_ts").alias("ts"), F.col("created_request_id").alias("request_id"),
+            F.lit(None).cast("long").alias("new_state")))
+    is_request = F.col("event_id").isNull()
+    req = materialize(running_total(req.withColumn("_t", epoch_seconds(F.col("ts"))), ["search_text"], ORDER, "_t",
+                                    is_request.cast("long"), "n"))
+    before = req.filter(~is_request).select("event_id", "search_text", F.col("n").alias("before"))
+    req = req.filter(is_request).drop("event_id")
+    per_text = req.groupBy("search_text").agg(F.count("*").alias("upto"), F.max(F.struct(*ORDER, "new_state")).alias("last"))
+    named = materialize(pairs.join(before, ["event_id", "search_text"], "left").join(per_text, "search_text")
+                        .withColumn("before", F.coalesce("before", F.lit(0))).filter(F.col("upto") > F.col("before")))
+    totals = named.groupBy("event_id").agg(F.sum(F.col("upto") - F.col("before")).alias("requests"), F.max("last").alias("last"))
+    return StateRequests(req, named, totals)
+
+
+def _judged(steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per event: ``releases_tables`` and ``invalid_moves`` over steps that know the request before them."""
+    prev = F.when(F.col("prev_request_id").isNull(), F.col("stored")).otherwise(F.col("prev_new_state"))
+    releases = (prev.isNotNull() & ~prev.eqNullSafe(F.col("new_state"))
+                & F.col("new_state").isin(S.EV_FINISHED, S.EV_CANCELLED))
+    allowed = F.col("new_state") == S.EV_CANCELLED
+    for a, b in sorted(EVENT_MOVES):
+        allowed = allowed | ((prev == a) & (F.col("new_state") == b))
+    return steps.join(stored, "event_id").groupBy("event_id").agg(
+        F.max(F.coalesce(releases, F.lit(False))).alias("releases_tables"),
+        F.count_if(~F.coalesce(allowed, F.lit(False))).alias("invalid_moves"))
 
 
-def set_event_states(db: Tables, validate: bool = False, created: DataFrame | None = None) -> Outcome:
+def set_event_states(db: Tables, validate: bool = False, created: DataFrame | None = None,
+                     requests: StateRequests | None = None) -> Outcome:
     """Apply state-change requests to every event whose name matches.
 
     Any transition is applied.  With ``validate`` the result also has
     ``invalid_moves``: the number of steps outside draft -> published ->
     ongoing -> finished (any -> cancelled), unknown state names included.
-    An unknown state name sets the state to null, as the tool does.  The
-    sequence of states an event goes through is ordered per event; the
-    previous state of each step comes from a bucketed scan so an event
-    named by a third of all requests is not one task.
+    An unknown state name sets the state to null, as the tool does.
+
+    Counts and last states add up from the texts that name an event.  Whether
+    it releases tables depends on the order of its requests: its first ones are
+    looked at, and all of them only where these released nothing.  The previous
+    state of each step then comes from a bucketed scan so an event named by a
+    third of all requests is not one task.
     """
-    steps = event_state_steps(db, created).withColumn("_t", F.unix_seconds(F.col("ts").cast("timestamp")))
-    steps = previous_values(steps, ["event_id"], ORDER, "_t", ["new_state", "request_id"])
+    found = requests or state_requests(db, created)
     stored = db.venue_events.select(F.col("id").alias("event_id"), F.col("event_state_id").alias("stored"))
-    steps = steps.join(stored, "event_id")
-    prev = F.when(F.col("prev_request_id").isNull(), F.col("stored")).otherwise(F.col("prev_new_state"))
-    releases = (prev.isNotNull() & ~prev.eqNullSafe(F.col("new_state"))
-                & F.col("new_state").isin(S.EV_FINISHED, S.EV_CANCELLED))
-    allowed = F.col("new_state") == S.EV_CANCELLED
-    for a, b in sorted(EVENT_MOVES):
-        allowed = allowed | ((prev == a) & (F.col("new_state") == b))
-    aggs = [F.first("stored").alias("old_state_id"),
-            F.max_by("new_state", F.struct(*ORDER)).alias("new_state_id"),
-            F.count("*").alias("requests"),
-            F.max("_rel").alias("releases_tables")]
-    if validate:
-        aggs.append(F.count_if(~F.coalesce(allowed, F.lit(False))).alias("invalid_moves"))
-    result = (steps.withColumn("_rel", F.coalesce(releases, F.lit(False)))
-              .groupBy("event_id").agg(*aggs))
+    before = ["new_state", "request_id"]
+    rest, judged = found.named, None
+    if not validate:
+        first = previous_values(found.steps(found.named, FIRST_STEPS), ["event_id"], ORDER, "_t", before, split=False)
+        # Later rows may lack requests of another text between them.
+        place = F.row_number().over(Window.partitionBy("event_id").orderBy(*ORDER))
+        judged = materialize(_judged(first.withColumn("_i", place).filter(F.col("_i") <= FIRST_STEPS), stored))
+        open_ = (judged.filter(~F.col("releases_tables")).join(found.totals, "event_id")
+                 .filter(F.col("requests") > FIRST_STEPS).select("event_id"))
+        rest = rest.join(open_, "event_id", "left_semi")
+    every = _judged(previous_values(found.steps(rest), ["event_id"], ORDER, "_t", before), stored)
+    judged = every if judged is None else judged.unionByName(every).groupBy("event_id").agg(
+        F.max("releases_tables").alias("releases_tables"))
+    result = materialize(found.totals.join(stored, "event_id").join(judged, "event_id").select(
+        "event_id", F.col("stored").alias("old_state_id"), F.col("last.new_state").alias("new_state_id"), "requests",
+        "releases_tables", *["invalid_moves"] * validate))
     changes = result.select(F.col("event_id").alias("id"), F.col("new_state_id").alias("event_state_id"))
     return Outcome(result, {"venue_events": apply_changes(db.venue_events, changes, ["event_state_id"])})
 

@@ -156,7 +156,8 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     outcomes.append(_outcomes(o, "create_ticket_type"))
     db = db.replace(**_checkpointed(spark, out, "6", {"type_tickets": tiers}))
     db_before_states = db
-    st = L.set_event_states(db, created=created)
+    asked = L.state_requests(db, created)
+    st = L.set_event_states(db, requests=asked)
     released = L.release_tables_of(db.replace(**st.tables), st.result.filter("releases_tables"))
     db = db.replace(**_checkpointed(spark, out, "7", {**st.tables, **released.tables}))
     ce = L.cancel_events(db, created=created)
@@ -166,7 +167,7 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
                .select("event_id", "request_id", "ts"))
     # An event's final state is set by its latest state request or
     # cancellation, whichever came later.
-    last = (L.event_state_steps(db_before_states, created)
+    last = (asked.totals.select("event_id", "last.*")
             .unionByName(cancels.withColumn("new_state", F.lit(5).cast("long"))).groupBy("event_id")
             .agg(F.max_by("new_state", F.struct("ts", "request_id")).alias("event_state_id"))
             .withColumnRenamed("event_id", "id"))

@@ -40,6 +40,21 @@ def test_texts_find_the_same_events_with_and_without_the_index(spark, monkeypatc
     assert lookup._matching_names(spark.createDataFrame([("gala",)], "needle string"), names).count() == 2
 
 
+def test_state_requests_are_kept_per_text(spark):
+    published = [("set_event_state", {"event_name": "noche", "state": "published"}, 1)] * 30
+    late = [("set_event_state", {"event_name": "gala", "state": "finished"}, 1)]
+    db = _db(spark, published + late + published[:1], venue_events=_events("Noche de Gala", "Noche Neón", "Gala", state=4))
+    assert lifecycle.state_requests(db).named.count() == 4
+    for validate in (False, True):
+        result = lifecycle.set_event_states(db, validate=validate).result.collect()
+        assert {r.event_id: (r.new_state_id, r.requests, r.releases_tables) for r in result} == {
+            1: (2, 32, True), 2: (2, 31, False), 3: (4, 1, False)}
+    created = spark.createDataFrame([(1, START + dt.timedelta(minutes=29, seconds=30), 99)],
+                                    "event_id long, created_ts timestamp_ntz, created_request_id long")
+    result = lifecycle.set_event_states(db, created=created).result.collect()
+    assert {r.event_id: r.requests for r in result} == {1: 3, 2: 31, 3: 1}
+
+
 def test_named_events_are_looked_up_once_for_all_tables(spark, sf001):
     outcome = lifecycle.cancel_events(Tables(spark, sf001))
     assert not [f for df in [outcome.result, *outcome.tables.values()] for f in df.inputFiles() if "tool_calls" in f]
