@@ -9,6 +9,7 @@ and the changed tables; the plans persist them.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict, deque
 from dataclasses import dataclass
 
 import pandas as pd
@@ -351,28 +352,32 @@ def check_in(db: Tables) -> Outcome:
 _CANCEL_OUT = "request_id long, status string, reason string, reservation_id long, table_id long"
 
 
+#: Requests folded together in one task at most, on average.
+FOLDED_REQUESTS = 20_000
+
+
 def _fold_cancellations(requests: pd.DataFrame, live: pd.DataFrame) -> pd.DataFrame:
-    """One user's cancellation requests against their live holds, in order."""
+    """Some users' cancellation requests against their live holds, in order."""
     requests = requests.sort_values(["ts", "request_id"])
     live = live.sort_values("id")
-    open_ids = dict(zip(live["id"], zip(live["table_id"], live["number"])))
+    open_ids, by_number = {}, defaultdict(deque)
+    for user, hold, table, number in zip(live["user_id"], live["id"], live["table_id"], live["number"]):
+        open_ids[user, hold] = table
+        by_number[user, number].append(hold)
     out = []
     for r in requests.itertuples(index=False):
         target = None
         if not pd.isna(r.reservation_id):
-            rid = int(r.reservation_id)
-            if rid in open_ids:
-                target = rid
+            target = int(r.reservation_id)
         elif not pd.isna(r.table_number):
-            for rid, (_tid, number) in open_ids.items():
-                if number == r.table_number:
-                    target = rid
-                    break
-        if target is None:
-            out.append((r.request_id, "rejected", "not_found", None, None))
+            holds = by_number.get((r.user_id, r.table_number), ())
+            while holds and (r.user_id, holds[0]) not in open_ids:
+                holds.popleft()
+            target = holds[0] if holds else None
+        if (r.user_id, target) in open_ids:
+            out.append((r.request_id, "accepted", None, target, open_ids.pop((r.user_id, target))))
         else:
-            tid, _ = open_ids.pop(target)
-            out.append((r.request_id, "accepted", None, target, tid))
+            out.append((r.request_id, "rejected", "not_found", None, None))
     return pd.DataFrame(out, columns=["request_id", "status", "reason", "reservation_id", "table_id"])
 
 
@@ -381,7 +386,7 @@ def cancel_reservations(db: Tables) -> Outcome:
 
     A user's requests interact (a hold cancelled once cannot be found
     again), so each user's requests are folded together with that user's
-    live holds -- a group bounded by the holds one person has.
+    live holds.  A group holds many users, as most send a request or two.
     """
     req = requests_of(db.tool_calls, "cancel_reservation")
     users = lookup.user_by_chat(db.users)
@@ -389,14 +394,15 @@ def cancel_reservations(db: Tables) -> Outcome:
     unknown = req.filter(F.col("user_id").isNull()).select(
         "request_id", F.lit("rejected").alias("status"), F.lit("unknown_user").alias("reason"),
         F.lit(None).cast("long").alias("reservation_id"), F.lit(None).cast("long").alias("table_id"))
-    known = req.filter(F.col("user_id").isNotNull()).select(
-        "user_id", *ORDER, "reservation_id", "table_number")
+    known = materialize(req.filter(F.col("user_id").isNotNull()).select(
+        "user_id", *ORDER, "reservation_id", "table_number"))
     numbers = db.dico_tables.select(F.col("id").alias("table_id"), "number")
     live = (db.reservations.filter(F.col("reservation_state_id").isin(LIVE_RESERVATION))
             .join(known.select("user_id").distinct(), "user_id", "left_semi")
             .join(numbers, "table_id", "left").select("user_id", "id", "table_id", "number"))
-    folded = (known.groupBy("user_id").cogroup(live.groupBy("user_id"))
-              .applyInPandas(lambda a, b: _fold_cancellations(a, b), _CANCEL_OUT))
+    group = F.pmod(F.xxhash64("user_id"), F.lit(known.count() // FOLDED_REQUESTS + 1)).alias("group")
+    folded = materialize(known.groupBy(group).cogroup(live.groupBy(group))
+                         .applyInPandas(lambda a, b: _fold_cancellations(a, b), _CANCEL_OUT))
     result = unknown.unionByName(folded)
     accepted = folded.filter(F.col("status") == "accepted").join(
         known.select("request_id", *[F.col(c).alias("_" + c) for c in ORDER]), "request_id")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql.types import StructField, StructType
 
@@ -58,3 +59,11 @@ def test_state_requests_are_kept_per_text(spark):
 def test_named_events_are_looked_up_once_for_all_tables(spark, sf001):
     outcome = lifecycle.cancel_events(Tables(spark, sf001))
     assert not [f for df in [outcome.result, *outcome.tables.values()] for f in df.inputFiles() if "tool_calls" in f]
+
+
+def test_many_users_cancel_in_one_group():
+    requests = pd.DataFrame([(1, 1, 10, None, 7), (2, 1, 11, None, 7), (1, 2, 12, None, 7), (1, 3, 13, 101, None), (2, 4, 14, 102, None)],
+                            columns=["user_id", "ts", "request_id", "reservation_id", "table_number"])
+    live = pd.DataFrame([(1, 102, 5, 7), (1, 101, 5, 7), (2, 103, 6, 7)], columns=["user_id", "id", "table_id", "number"])
+    found = lifecycle._fold_cancellations(requests, live)
+    assert {r.request_id: r.reservation_id for r in found.itertuples() if r.status == "accepted"} == {10: 101, 11: 103, 12: 102}
