@@ -67,3 +67,16 @@ def test_many_users_cancel_in_one_group():
     live = pd.DataFrame([(1, 102, 5, 7), (1, 101, 5, 7), (2, 103, 6, 7)], columns=["user_id", "id", "table_id", "number"])
     found = lifecycle._fold_cancellations(requests, live)
     assert {r.request_id: r.reservation_id for r in found.itertuples() if r.status == "accepted"} == {10: 101, 11: 103, 12: 102}
+
+
+def test_owners_cancel_their_holds_in_order(spark):
+    calls = [("cancel_reservation", args, sender) for args, sender in [
+        ({"table_number": 7}, 100), ({"reservation_id": 1}, 100), ({"reservation_id": 1}, 200), ({"table_number": 7}, 200),
+        ({"table_number": 7}, 300)]]
+    db = _db(spark, calls, users=[{"id": 1, "telegram_id": 100}, {"id": 2, "telegram_id": 200}],
+             dico_tables=[{"id": 5, "number": 7, "table_state_id": 2}],
+             reservations=[{"id": n, "user_id": n, "table_id": 5, "reservation_state_id": 1} for n in (1, 2)])
+    outcome = lifecycle.cancel_reservations(db)
+    assert {r.request_id: (r.reason, r.reservation_id) for r in outcome.result.collect()} == {
+        1: (None, 1), 2: ("not_found", None), 3: ("not_found", None), 4: (None, 2), 5: ("unknown_user", None)}
+    assert {r.reservation_state_id for r in outcome.tables["reservations"].collect()} == {3}
