@@ -302,30 +302,77 @@ def merge_prices(stored: DataFrame, win: DataFrame) -> DataFrame:
     return updated.unionByName(fresh.select(F.col("new_id").alias("id"), *keys, "price"))
 
 
-def price_writes_by_type(db: Tables, created_tables: DataFrame | None = None) -> DataFrame:
-    """price_tables_by_type requests as one write per table of the named type (existing at the request).
+def prices_by_type(db: Tables) -> DataFrame:
+    """Per table type and event the last price_tables_by_type request: (table_type_id, event_id, price, ts, request_id).
 
+    Earlier ones leave nothing, as the last reaches every table that they did.
     Unknown types and prices too large to store write nothing.
     """
     req = requests_of(db.tool_calls, "price_tables_by_type")
     req = req.withColumn("table_type_id", code_of(F.col("table_type"), S.TABLE_TYPES))
     req = req.filter(F.col("table_type_id").isNotNull() & F.col("event_id").isNotNull() & _fits(F.col("price"), S.MONEY))
-    if created_tables is None:
-        # All tables of a type are priced alike, so only its last request per event needs to meet them.
-        req = (req.groupBy("table_type_id", "event_id")
-               .agg(F.max_by(F.struct("price", "ts", "request_id"), _order()).alias("w"))
-               .select("table_type_id", "event_id", "w.*"))
-    tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
-    writes = req.join(tables, "table_type_id")
-    return _visible(writes, created_tables).select(
-        "table_id", "event_id", F.col("price").try_cast(S.MONEY).alias("price"), "ts", "request_id")
+    return (req.groupBy("table_type_id", "event_id")
+            .agg(F.max_by(F.struct(F.col("price").try_cast(S.MONEY).alias("price"), "ts", "request_id"), _order()).alias("w"))
+            .select("table_type_id", "event_id", "w.*"))
+
+
+#: Rows that one task writes when requests are spread out to their tables, on average.
+PAIRS_PER_TASK = 4_000_000
+
+
+def _spread(types: DataFrame, pairs: int) -> DataFrame:
+    return types.repartition(pairs // PAIRS_PER_TASK + 1, "table_type_id", "event_id")
+
+
+def _tables_by_type(tables: DataFrame) -> DataFrame:
+    """One row per type with all its tables, small enough to send to every task."""
+    return F.broadcast(materialize(tables.groupBy("table_type_id").agg(
+        F.sort_array(F.collect_set(F.struct(*[c for c in tables.columns if c != "table_type_id"]))).alias("tables"))))
+
+
+def merge_prices_by_type(stored: DataFrame, types: DataFrame, tables: DataFrame, writes: DataFrame | None = None) -> DataFrame:
+    """table_prices with the prices per type (from :func:`prices_by_type`) and ``writes`` to single tables.
+
+    ``tables`` has table_id and table_type_id, and for tables added in the same
+    run created_ts and created_request_id, which hide them from earlier
+    requests.  Pairs of a table and an event number far more than either, so only
+    those with a price or write of their own are joined; the rest are made from
+    the requests as they are written, with ids known beforehand.
+    """
+    keys, added = ["table_type_id", "event_id"], "created_ts" in tables.columns
+    known = stored.select("table_id", "event_id")
+    if writes is not None:
+        known = known.union(writes.select("table_id", "event_id"))
+    reached = known.distinct().join(tables, "table_id").join(types, keys)
+    reached = (reached.filter(lookup.visible()) if added else reached).select("table_id", "event_id", "price", "ts", "request_id")
+    wins = last_price_writes(reached if writes is None else reached.unionByName(writes))
+    merged = materialize(merge_prices(stored, materialize(wins)))
+
+    taken = merged.join(tables, "table_id").groupBy(*keys).agg(F.collect_set("table_id").alias("taken"))
+    types = types.join(taken, keys, "left")
+    by_type = _tables_by_type(tables)
+    there = F.col("tables")
+    if added:
+        there = F.filter(there, lambda t: t["created_ts"].isNull() | (
+            F.struct(t["created_ts"], t["created_request_id"]) < F.struct(F.col("ts"), F.col("request_id"))))
+    fresh = F.array_except(there["table_id"], F.coalesce("taken", F.array().cast("array<bigint>")))
+    types = materialize(types.join(by_type, "table_type_id").withColumn("n", F.size(fresh)).drop("tables"))
+    types = materialize(number_in_order(types, max_id(merged), "first_id", F.col("n")))
+    pairs = types.agg(F.sum("n")).first()[0] or 0
+    new = (_spread(types, pairs).join(by_type, "table_type_id")
+           .select("first_id", "event_id", "price", F.posexplode(fresh).alias("i", "table_id")))
+    return merged.unionByName(new.select((F.col("first_id") + F.col("i")).alias("id"), "table_id", "event_id", "price"))
 
 
 def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
     """One price for every table of a type for an event; the last request per pair wins."""
-    win = materialize(last_price_writes(price_writes_by_type(db)))
-    prices = merge_prices(db.table_prices, win)
-    return win.select("table_id", "event_id", "price", "last_request_id"), prices
+    types = materialize(prices_by_type(db))
+    tables = db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id").distinct()
+    by_type = _tables_by_type(tables)
+    pairs = types.join(by_type, "table_type_id").agg(F.sum(F.size("tables"))).first()[0] or 0
+    touched = _spread(types, pairs).join(by_type, "table_type_id").select(
+        F.explode("tables.table_id").alias("table_id"), "event_id", "price", F.col("request_id").alias("last_request_id"))
+    return touched, merge_prices_by_type(db.table_prices, types, tables)
 
 
 def create_ticket_types(db: Tables, created: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -149,9 +149,11 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     new_tables = _created_tables(db_snapshot, db, ranges, batches)
     by_number, o = LD.price_writes_by_number(db, created, new_tables)
     outcomes.append(_outcomes(o, "set_table_price"))
-    writes = by_number.unionByName(LD.price_writes_by_type(db, new_tables))
-    prices = LD.merge_prices(db.table_prices, LD.last_price_writes(writes))
-    db = db.replace(**_checkpointed(spark, out, "4", {"table_prices": prices}))
+    tables = materialize(db.dico_tables.select(F.col("id").alias("table_id"), "table_type_id")
+                         .join(new_tables.withColumnRenamed("id", "table_id"), "table_id", "left"))
+    # No later kind reads the prices, so they are written once, to their final place.
+    persist(spark, out, {"table_prices": LD.merge_prices_by_type(
+        db.table_prices, materialize(LD.prices_by_type(db)), tables, by_number)})
     o, tiers = LD.create_ticket_types(db, created)
     outcomes.append(_outcomes(o, "create_ticket_type"))
     db = db.replace(**_checkpointed(spark, out, "6", {"type_tickets": tiers}))
@@ -178,8 +180,8 @@ def apply_admin_commands(spark: SparkSession, folder: str, out: str | None = Non
     tickets, reservations = _cancel_and_approve(db, cancels, approved)
     db = db.replace(**_checkpointed(spark, out, "8", {"venue_events": events, "venue_orders": tables["venue_orders"],
                                                       "tickets": tickets, "reservations": reservations}))
-    persist(spark, out, {n: db[n] for n in ["venue_events", "dico_tables", "table_prices", "type_tickets",
-                                             "tickets", "reservations", "venue_orders"]})
+    persist(spark, out, {n: db[n] for n in ["venue_events", "dico_tables", "type_tickets", "tickets",
+                                             "reservations", "venue_orders"]})
     result = outcomes[0]
     for x in outcomes[1:]:
         result = result.unionByName(x)

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql.types import StructField, StructType
 
 from marquee import schemas
-from marquee.operators import lifecycle, lookup
+from marquee.operators import lifecycle, loads, lookup
 from marquee.sources.tables import Tables
 
 START = dt.datetime(2024, 5, 1)
@@ -80,3 +81,21 @@ def test_owners_cancel_their_holds_in_order(spark):
     assert {r.request_id: (r.reason, r.reservation_id) for r in outcome.result.collect()} == {
         1: (None, 1), 2: ("not_found", None), 3: ("not_found", None), 4: (None, 2), 5: ("unknown_user", None)}
     assert {r.reservation_state_id for r in outcome.tables["reservations"].collect()} == {3}
+
+
+def test_prices_by_type_join_single_writes_and_new_tables(spark):
+    calls = [("price_tables_by_type", {"table_type": "vip", "event_id": e, "price": p}, 1) for e, p in [(1, 10), (2, 20), (1, 30)]]
+    db = _db(spark, calls, dico_tables=[{"id": n, "number": n, "table_type_id": 2} for n in (1, 2, 3, 4)],
+             table_prices=[{"id": 8, "table_id": 1, "event_id": 1, "price": Decimal(5)}])
+    types = loads.prices_by_type(db)
+    assert types.count() == 2
+    at = {n: START + dt.timedelta(minutes=n, seconds=30) for n in (1, 2, 3)}
+    tables = spark.createDataFrame([(1, 2, None, None), (2, 2, None, None), (3, 2, at[2], 50), (4, 2, at[3], 51)],
+                                   "table_id long, table_type_id long, created_ts timestamp_ntz, created_request_id long")
+    writes = spark.createDataFrame([(2, 1, 7, at[3], 60), (1, 2, 7, at[1], 61), (4, 2, 9, at[3], 62)],
+                                   "table_id long, event_id long, price int, ts timestamp_ntz, request_id long"
+                                   ).selectExpr("table_id", "event_id", "cast(price as decimal(10,2)) price", "ts", "request_id")
+    prices = loads.merge_prices_by_type(db.table_prices, types, tables, writes).collect()
+    assert {(r.table_id, r.event_id): int(r.price) for r in prices} == {
+        (1, 1): 30, (2, 1): 7, (3, 1): 30, (1, 2): 20, (2, 2): 20, (4, 2): 9}
+    assert sorted(r.id for r in prices) == [8, 9, 10, 11, 12, 13]
