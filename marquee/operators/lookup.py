@@ -26,6 +26,9 @@ from marquee.operators.sizing import broadcast_if_small, materialize
 # keeps the comparisons proportional to the candidates.
 DIRECT_MATCH_MAX_EVENTS = 2_000
 
+#: Pairs of a text and a name that one task compares, on average.
+PAIRS_PER_TASK = 2_000_000
+
 
 def _trigrams(col: Column) -> Column:
     """Distinct 3-character substrings of a string (empty when shorter)."""
@@ -49,12 +52,17 @@ def _texts(texts: DataFrame) -> DataFrame:
                        .withColumn("needle", like_needle(F.col("search_text"))))
 
 
+def _spread(needles: DataFrame, pairs: int) -> DataFrame:
+    """Texts over as many tasks as their comparisons need: they are few bytes, but each meets many names."""
+    return needles.repartition(pairs // PAIRS_PER_TASK + 1)
+
+
 def _matching_names(needles: DataFrame, names: DataFrame) -> DataFrame:
     """``names`` (distinct lower-case ``name``, further columns) joined to each ``needle`` they contain."""
     matches = contains_needle(F.col("name"), F.col("needle"))
     small, names = broadcast_if_small(names, DIRECT_MATCH_MAX_EVENTS)
     if small:
-        return needles.join(names, matches)
+        return _spread(needles, needles.count() * names.count()).join(names, matches)
 
     name_grams = names.withColumn("gram", F.explode(_trigrams(F.col("name"))))
     gram_freq = name_grams.groupBy("gram").agg(F.count("*").alias("freq"))
@@ -63,14 +71,15 @@ def _matching_names(needles: DataFrame, names: DataFrame) -> DataFrame:
     by_index = (F.size("grams") > 0) & ~F.col("needle").contains("\\")
 
     # Rarest trigram per text; a trigram absent from every name means no match.
-    chosen = (t.filter(by_index).select("needle", F.explode("grams").alias("gram"))
-              .join(gram_freq, "gram", "left")
-              .withColumn("freq", F.coalesce("freq", F.lit(0)))
-              .groupBy("needle")
-              .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"),
-                   F.min("freq").alias("freq"))
-              .filter(F.col("freq") > 0).drop("freq"))
-    via_index = chosen.join(name_grams, "gram").filter(matches).drop("gram")
+    chosen = materialize(t.filter(by_index).select("needle", F.explode("grams").alias("gram"))
+                         .join(gram_freq, "gram", "left")
+                         .withColumn("freq", F.coalesce("freq", F.lit(0)))
+                         .groupBy("needle")
+                         .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"), F.min("freq").alias("freq"))
+                         .filter(F.col("freq") > 0))
+    pairs = chosen.agg(F.sum("freq")).first()[0] or 0
+    _, name_grams = broadcast_if_small(name_grams)
+    via_index = _spread(chosen.drop("freq"), pairs).join(name_grams, "gram").filter(matches).drop("gram")
     via_scan = t.filter(~by_index).select("needle").join(names, matches)
     return via_index.unionByName(via_scan)
 

@@ -42,6 +42,17 @@ def test_texts_find_the_same_events_with_and_without_the_index(spark, monkeypatc
     assert lookup._matching_names(spark.createDataFrame([("gala",)], "needle string"), names).count() == 2
 
 
+@pytest.mark.parametrize("direct", [0, 100])
+def test_comparing_texts_with_names_is_spread_over_tasks(spark, monkeypatch, direct):
+    monkeypatch.setattr(lookup, "DIRECT_MATCH_MAX_EVENTS", direct)
+    monkeypatch.setattr(lookup, "PAIRS_PER_TASK", 5)
+    needles = spark.createDataFrame([("gala",), ("noche",), ("neón",), ("noche de",)], "needle string").coalesce(1)
+    names = spark.createDataFrame([(f"noche de gala {n}",) for n in range(10)], "name string").coalesce(1)
+    found = lookup._matching_names(needles, names)
+    assert found.count() == 30
+    assert found.rdd.getNumPartitions() > 4
+
+
 def test_state_requests_are_kept_per_text(spark):
     published = [("set_event_state", {"event_name": "noche", "state": "published"}, 1)] * 30
     late = [("set_event_state", {"event_name": "gala", "state": "finished"}, 1)]
