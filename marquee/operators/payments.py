@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas as S
-from marquee.operators.scan import carry_state, epoch_seconds, needs_split
+from marquee.operators.scan import carry_state, epoch_seconds, needs_split, time_bucket
 from marquee.operators.sizing import broadcast_if_small, materialize
 from marquee.sources.tables import Tables
 from marquee.sources.updates import photo_hits, photo_receipts, reactions
@@ -45,7 +45,7 @@ def match_receipts(db: Tables, hits: DataFrame | None = None) -> DataFrame:
         F.lit(None).cast("struct<order_id:bigint,order_total:decimal(10,2)>").alias("cand"),
         "hit_id", "update_id", "sent_at", "file_id")
     both = materialize(o_rows.unionByName(r_rows).filter(F.col("sender_id").isNotNull() & F.col("_time").isNotNull())
-                       .withColumn("_b", F.floor(epoch_seconds(F.col("_time")) / 3600))
+                       .withColumn("_b", time_bucket(["sender_id"], epoch_seconds(F.col("_time"))))
                        .withColumn("_no", F.lit(False)))
     scanned = carry_state(both, ["sender_id"], ["_time", "_kind", "_tie"], sticky=["cand"], resettable=[],
                           hard="_no", soft="_no", split=needs_split(both, ["sender_id"]))

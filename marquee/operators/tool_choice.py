@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import contains_any
 from marquee.operators.messages import labelled_messages, session_scan
-from marquee.operators.scan import carry_state, epoch_seconds
+from marquee.operators.scan import carry_state, epoch_seconds, time_bucket
 from marquee.sources.updates import text_messages
 
 MATCH_WINDOW_SECONDS = 600
@@ -140,7 +140,7 @@ def next_tool_call(messages: DataFrame, tool_calls: DataFrame) -> DataFrame:
                            .alias("cand"), "channel", "update_id")
     both = (calls.unionByName(msgs).filter(F.col("sender_id").isNotNull() & F.col("_t").isNotNull())
             .withColumn("_neg", -F.col("_t")).withColumn("_negtie", -F.col("_tie"))
-            .withColumn("_b", F.floor(F.col("_neg") / 3600)).withColumn("_no", F.lit(False)))
+            .withColumn("_b", time_bucket(["sender_id"], F.col("_neg"))).withColumn("_no", F.lit(False)))
     scanned = carry_state(both, ["sender_id"], ["_neg", "_kind", "_negtie"], sticky=["cand"], resettable=[],
                           hard="_no", soft="_no")
     near = F.col("cand.observed_t") - F.col("_t") <= MATCH_WINDOW_SECONDS

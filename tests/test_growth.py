@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from marquee import schemas
-from marquee.operators import lifecycle, loads, lookup
+from marquee.operators import lifecycle, loads, lookup, scan
 from marquee.sources.tables import Tables
+from marquee.sources.updates import parse_updates
 
 START = dt.datetime(2024, 5, 1)
 
@@ -53,6 +54,31 @@ def test_comparing_texts_with_names_is_spread_over_tasks(spark, monkeypatch, dir
     assert found.rdd.getNumPartitions() > 4
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_threads_without_an_id_keep_their_state(spark, split):
+    rows = [(chat, t, name, table, t == 9000) for chat in (None, 1)
+            for t, name, table in [(0, "gala", 5), (10, None, None), (8000, None, 7), (9000, None, 8), (20000, None, None)]]
+    df = spark.createDataFrame(rows, "chat long, t long, name string, table int, soft boolean").selectExpr("*", "false hard")
+    df = scan.previous_values(df, ["chat"], ["t"], "t", ["t"], split=split)
+    df = scan.carry_state(df, ["chat"], ["t"], ["name"], ["table"], "hard", "soft", split=split)
+    for chat in (None, 1):
+        found = sorted((r.t, r.prev_t, r.name, r.table) for r in df.collect() if r.chat == chat)
+        assert found == [(0, None, "gala", 5), (10, 0, "gala", 5), (8000, 10, "gala", 7), (9000, 8000, "gala", None),
+                         (20000, 9000, "gala", None)]
+
+
+def test_thread_state_takes_one_sort(spark):
+    df = spark.range(9).selectExpr("id % 2 chat", "id t", "'gala' name", "1 table", "false hard", "id = 3 soft")
+    df = scan.previous_values(df, ["chat"], ["t"], "t", ["name"], split=False)
+    df = scan.carry_state(df, ["chat"], ["t"], ["name"], ["table"], "hard", "soft", split=False)
+    assert df._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_message_bodies_are_parsed_once(spark, sf001):
+    texts = parse_updates(Tables(spark, sf001).webhook_hits).filter("kind = 'text'").select("text")
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_state_requests_are_kept_per_text(spark):
     published = [("set_event_state", {"event_name": "noche", "state": "published"}, 1)] * 30
     late = [("set_event_state", {"event_name": "gala", "state": "finished"}, 1)]
