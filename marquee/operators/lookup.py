@@ -27,7 +27,7 @@ from marquee.operators.sizing import broadcast_if_small, materialize
 DIRECT_MATCH_MAX_EVENTS = 2_000
 
 #: Pairs of a text and a name that one task compares, on average.
-PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 200_000
 
 
 def _trigrams(col: Column) -> Column:
