@@ -348,22 +348,34 @@ def merge_prices_by_type(stored: DataFrame, types: DataFrame, tables: DataFrame,
     wins = last_price_writes(reached if writes is None else reached.unionByName(writes))
     merged = materialize(merge_prices(stored, materialize(wins)))
 
-    taken = merged.join(tables, "table_id").groupBy(*keys).agg(F.collect_set("table_id").alias("taken"))
-    types = types.join(taken, keys, "left")
-    by_type = _tables_by_type(tables)
-    there = F.col("tables")
-    if added:
-        there = F.filter(there, lambda t: t["created_ts"].isNull() | (
-            F.struct(t["created_ts"], t["created_request_id"]) < F.struct(F.col("ts"), F.col("request_id"))))
-    fresh = F.array_except(there["table_id"], F.coalesce("taken", F.array().cast("array<bigint>")))
-    types = materialize(types.join(by_type, "table_type_id").withColumn("n", F.size(fresh)).drop("tables"))
-    types = materialize(number_in_order(types, max_id(merged), "first_id", F.col("n")))
+    since = F.struct("created_ts", "created_request_id") if added else F.struct(
+        F.lit(None).cast("timestamp_ntz").alias("created_ts"), F.lit(None).cast("long").alias("created_request_id"))
+    tables = materialize(tables.groupBy("table_type_id", "table_id").agg(F.min(since).alias("since")))
+    types = materialize(_count_visible(types, tables.select("table_type_id", "since.*")))
+    taken = (merged.select("table_id", "event_id").join(tables.select("table_type_id", "table_id", "since.*"), "table_id")
+             .join(types, keys).filter(lookup.visible()).groupBy(*keys).agg(F.collect_set("table_id").alias("taken")))
+    types = types.join(taken, keys, "left").withColumn("taken", F.coalesce("taken", F.array().cast("array<bigint>")))
+    types = types.withColumn("n", F.col("visible") - F.size("taken"))
+    types = materialize(number_in_order(materialize(types), max_id(merged), "first_id", F.col("n")))
     pairs = types.agg(F.sum("n")).first()[0] or 0
-    new = (_spread(types, pairs).join(by_type, "table_type_id")
+    # Oldest first, so what a request reaches is the beginning of the list.
+    by_type = F.broadcast(materialize(tables.groupBy("table_type_id").agg(
+        F.sort_array(F.collect_list(F.struct("since", "table_id"))).alias("t")).select("table_type_id", F.col("t.table_id").alias("tables"))))
+    fresh = F.sort_array(F.array_except(F.slice("tables", F.lit(1), F.col("visible").cast("int")), F.col("taken")))
+    new = (_spread(types.filter("n > 0"), pairs).join(by_type, "table_type_id")
            .select("first_id", "event_id", "price", F.posexplode(fresh).alias("i", "table_id")))
     return merged.unionByName(new.select((F.col("first_id") + F.col("i")).alias("id"), "table_id", "event_id", "price"))
 
 
+def _count_visible(types: DataFrame, tables: DataFrame) -> DataFrame:
+    """``types`` with ``visible``: how many tables of the type were there when the request was made."""
+    stored = F.lit("0001-01-01").cast("timestamp_ntz")
+    steps = types.withColumn("new", F.lit(0)).unionByName(tables.select(
+        "table_type_id", F.coalesce("created_ts", stored).alias("ts"), F.coalesce("created_request_id", F.lit(0)).alias("request_id"),
+        F.lit(1).alias("new")), allowMissingColumns=True).withColumn("_t", epoch_seconds(F.col("ts")))
+    return running_total(steps, ["table_type_id"], ORDER, "_t", F.col("new"), "visible").filter("new = 0").drop("new", "_t")
+
+
 def price_tables_by_type(db: Tables) -> tuple[DataFrame, DataFrame]:
     """One price for every table of a type for an event; the last request per pair wins."""
     types = materialize(prices_by_type(db))

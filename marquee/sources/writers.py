@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Prices are mostly runs of rising ids, which take next to no room as differences.
+_RISING_IDS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#id": "false", "parquet.enable.dictionary#table_id": "false"}
+WRITE_OPTIONS = {"table_prices": _RISING_IDS}
+
+
 def write_parquet(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as ``folder/name.parquet`` (fails if it already exists)."""
     path = os.path.join(folder, f"{name}.parquet")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS.get(name, {})).parquet(path)
     return path
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from marquee import schemas
 from marquee.operators import lifecycle, loads, lookup, scan
 from marquee.sources.tables import Tables
 from marquee.sources.updates import parse_updates
+from marquee.sources.writers import write_parquet
 
 START = dt.datetime(2024, 5, 1)
 
@@ -136,3 +138,11 @@ def test_prices_by_type_join_single_writes_and_new_tables(spark):
     assert {(r.table_id, r.event_id): int(r.price) for r in prices} == {
         (1, 1): 30, (2, 1): 7, (3, 1): 30, (1, 2): 20, (2, 2): 20, (4, 2): 9}
     assert sorted(r.id for r in prices) == [8, 9, 10, 11, 12, 13]
+
+
+def test_stored_prices_take_less_than_a_byte_each(spark, tmp_path):
+    prices = spark.range(1, 200_001, numPartitions=1).selectExpr(
+        "id", "id % 20000 + 1 table_id", "id div 20000 event_id", "cast(id div 20000 * 10 as decimal(10,2)) price")
+    path = write_parquet(prices, str(tmp_path), "table_prices")
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 200_000
+    assert spark.read.parquet(path).exceptAll(prices).isEmpty() and spark.read.parquet(path).count() == 200_000
