@@ -31,7 +31,7 @@ from marquee import schemas as S
 from marquee.functions.columns import like_contains, next_six_am
 from marquee.operators import lookup
 from marquee.operators.scan import epoch_seconds, needs_split, running_total
-from marquee.operators.sizing import materialize
+from marquee.operators.sizing import broadcast_if_small, materialize
 from marquee.sources.requests import requests_of
 from marquee.sources.tables import Tables
 
@@ -106,20 +106,24 @@ def _users(db: Tables) -> DataFrame:
 
 def allocate_tickets(db: Tables) -> Sale:
     """Sell tickets from buy requests in order, never beyond a tier's stock."""
-    req = requests_of(db.tool_calls, "buy_tickets").join(_users(db), "telegram_id", "left")
+    # Read once, as the name lookup, the tiers and the outcome all build on the arguments.
+    req = materialize(requests_of(db.tool_calls, "buy_tickets").select(
+        *ORDER, "telegram_id", "event_name", "ticket_type", "quantity")).join(_users(db), "telegram_id", "left")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events)
     tiers = db.type_tickets.filter(F.col("event_id").isNotNull()).select(
         F.col("id").alias("tier_id"), F.col("event_id").alias("_ev"), F.col("name").alias("tier_name"),
         F.col("price").alias("tier_price"))
-    # Lowest-id tier of the event whose name contains the typed type.
+    req = materialize(req)
+    # Lowest-id tier of the event whose name contains the typed type, once per event and type.
     typed = req.filter(F.col("event_id").isNotNull() & F.col("ticket_type").isNotNull()).select(
-        "request_id", "event_id", "ticket_type")
+        "event_id", "ticket_type").distinct()
     tier_of = (typed.join(tiers, typed["event_id"] == tiers["_ev"])
                .filter(like_contains(F.col("tier_name"), F.col("ticket_type")))
-               .groupBy("request_id").agg(F.min_by(F.struct("tier_id", "tier_price"), F.col("tier_id")).alias("t"))
-               .select("request_id", F.col("t.tier_id").alias("type_ticket_id"),
+               .groupBy("event_id", "ticket_type").agg(F.min_by(F.struct("tier_id", "tier_price"), F.col("tier_id")).alias("t"))
+               .select("event_id", "ticket_type", F.col("t.tier_id").alias("type_ticket_id"),
                        F.col("t.tier_price").alias("price")))
-    req = req.join(tier_of, "request_id", "left")
+    _, tier_of = broadcast_if_small(materialize(tier_of))
+    req = req.join(tier_of, ["event_id", "ticket_type"], "left")
     qty_ok = F.coalesce(F.col("quantity") >= 1, F.lit(False))
     early = (F.when(F.col("user_id").isNull(), "unknown_user")
              .when(F.col("event_id").isNull(), "unknown_event")
@@ -148,7 +152,7 @@ def allocate_tickets(db: Tables) -> Sale:
     with_tier = (with_tier.join(stock.select("type_ticket_id", "stock"), "type_ticket_id", "left")
                  .withColumn("remaining_after", F.coalesce("stock", F.lit(0)) - F.col("_taken"))
                  .select("request_id", "accepted", "remaining_after"))
-    out = req.join(with_tier, "request_id", "left")
+    out = materialize(req.join(with_tier, "request_id", "left"))
     reason = F.coalesce(F.col("early"), F.when(~F.coalesce("accepted", F.lit(False)), F.lit("sold_out")))
     outcome = out.select(
         "request_id", F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
@@ -161,7 +165,8 @@ def allocate_tickets(db: Tables) -> Sale:
 
 def reserve_tables(db: Tables) -> Sale:
     """Book tables in request order; the first valid request per free table wins."""
-    req = requests_of(db.tool_calls, "reserve_table").join(_users(db), "telegram_id", "left")
+    req = materialize(requests_of(db.tool_calls, "reserve_table").select(
+        *ORDER, "telegram_id", "event_name", "table_number")).join(_users(db), "telegram_id", "left")
     req = lookup.resolve_event_column(req, "event_name", db.venue_events)
     by_number = (db.dico_tables.groupBy(F.col("number").cast("long").alias("table_number"))
                  .agg(F.min_by(F.struct(F.col("id").alias("table_id"), "table_state_id"), F.col("id")).alias("t"))
@@ -172,7 +177,7 @@ def reserve_tables(db: Tables) -> Sale:
     early = (F.when(F.col("user_id").isNull(), "unknown_user")
              .when(F.col("event_id").isNull(), "unknown_event")
              .when(F.col("table_id").isNull(), "unknown_table"))
-    req = req.withColumn("early", early)
+    req = materialize(req.withColumn("early", early))
     free = (F.col("table_state_id") == S.TBL_AVAILABLE) & F.col("_held").isNull()
     winners = (req.filter(F.col("early").isNull() & free).groupBy("table_id")
                .agg(F.min_by("request_id", _order_key()).alias("request_id"))

@@ -121,6 +121,8 @@ def resolve_event_column(df: DataFrame, text_col: str, events: DataFrame,
     resolved = resolved.select(F.col("search_text").alias("_st"), F.col("event_id").alias(out))
     if created is not None:
         resolved = resolved.join(created.withColumnRenamed("event_id", out), out, "left")
+    # A third of all requests can name one event: few texts go to the requests, not the requests to their text.
+    _, resolved = broadcast_if_small(materialize(resolved))
     found = df.join(resolved, df[text_col] == resolved["_st"], "left").drop("_st")
     if created is None:
         return found

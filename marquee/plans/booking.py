@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee import schemas as S
 from marquee.operators import booking as B
 from marquee.operators.changes import apply_changes, insert_audit_rows
+from marquee.operators.sizing import materialize
 from marquee.plans.lifecycle import AS_OF, persist
 from marquee.session import run_folder
 from marquee.sources.tables import Tables
@@ -128,8 +129,8 @@ def create_orders(spark: SparkSession, folder: str, out: str | None = None) -> D
     holds = B.reserve_tables(db).accepted.select(
         "request_id", "ts", "user_id", F.lit(None).cast("long").alias("type_ticket_id"), "table_id", "price", F.col("price").cast(MONEY_TOTAL).alias("total"),
         F.lit(1).cast("long").alias("lines"))
-    both = tickets.unionByName(holds).filter(F.col("total") >= 0)
-    numbered = B.number_in_order(both, B.max_id(db.venue_orders), "order_id")
+    both = materialize(tickets.unionByName(holds).filter(F.col("total") >= 0))
+    numbered = materialize(B.number_in_order(both, B.max_id(db.venue_orders), "order_id"))
     numbered = B.number_in_order(numbered, B.max_id(db.order_details), "first_line", F.col("lines"))
     numbered = write_and_read(spark, numbered, out, "numbered_requests")
     orders = numbered.select(

@@ -146,3 +146,16 @@ def test_stored_prices_take_less_than_a_byte_each(spark, tmp_path):
     path = write_parquet(prices, str(tmp_path), "table_prices")
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 200_000
     assert spark.read.parquet(path).exceptAll(prices).isEmpty() and spark.read.parquet(path).count() == 200_000
+
+
+def test_requests_for_one_event_are_not_gathered_in_one_task(spark):
+    db = _db(spark, [], venue_events=_events("Noche de Gala"))
+    asked = spark.createDataFrame([(1, "gala"), (2, "gala"), (3, None)], "request_id long, event_name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookup.resolve_event_column(asked, "event_name", db.venue_events)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.request_id: r.event_id for r in found.collect()} == {1: 1, 2: 1, 3: None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
