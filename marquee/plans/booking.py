@@ -29,7 +29,7 @@ def purchases(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, di
     sale = B.allocate_tickets(db)
     outcome = write_and_read(spark, sale.outcome, out, "sale_outcomes")
     acc = outcome.filter(F.col("status") == "accepted").select("request_id").join(sale.accepted, "request_id")
-    acc = B.number_in_order(acc, B.max_id(db.venue_orders), "order_id")
+    acc = materialize(B.number_in_order(materialize(acc), B.max_id(db.venue_orders), "order_id"))
     acc = B.number_in_order(acc, B.max_id(db.tickets), "first_ticket_id", F.col("quantity"))
     acc = write_and_read(spark, acc, out, "accepted_purchases")
     orders = acc.select(

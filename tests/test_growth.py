@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from marquee import schemas
 from marquee.operators import lifecycle, loads, lookup, scan
 from marquee.sources.tables import Tables
-from marquee.sources.updates import parse_updates
+from marquee.sources.updates import parse_updates, photo_receipts
 from marquee.sources.writers import write_parquet
 
 START = dt.datetime(2024, 5, 1)
@@ -159,3 +159,14 @@ def test_requests_for_one_event_are_not_gathered_in_one_task(spark):
         assert {r.request_id: r.event_id for r in found.collect()} == {1: 1, 2: 1, 3: None}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_only_deliveries_that_may_have_a_photo_are_parsed(spark):
+    # Bodies made up for this test; one spells "photo" with an escape.
+    bodies = ['{"update_id": %d, "message": {"date": 5, "from": {"id": 7}, %s}}' % (n, rest) for n, rest in enumerate(
+        ['"photo": [{"file_id": "a"}]', '"ph\\u006fto": [{"file_id": "b"}]', '"text": "a photo"', '"text": "hola"'])]
+    hits = spark.createDataFrame([(n, "customer", START, body) for n, body in enumerate(bodies)],
+                                 "hit_id long, channel string, received_at timestamp_ntz, body string")
+    found = photo_receipts(hits)
+    assert {r.update_id: r.file_id for r in found.collect()} == {0: "a", 1: "b"}
+    assert "Contains(body" in found._jdf.queryExecution().optimizedPlan().toString()
